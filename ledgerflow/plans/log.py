@@ -105,10 +105,11 @@ def running_batch_totals(counts: DataFrame) -> DataFrame:
     return running_total(counts, "cnt", ["batch_id"], out="total").select("batch_id", "cnt", "total")
 
 
-EXACTLY_ONCE_LOG_COUNT_SQL = "WITH " + LOG_BATCHES_CTE + """
-SELECT batch_id::BIGINT AS batch_id, count(*)::BIGINT AS cnt,
-       sum(count(*)) OVER (ORDER BY batch_id)::BIGINT AS total
-FROM lb GROUP BY 1
+EXACTLY_ONCE_LOG_COUNT_SQL = "WITH " + LOG_BATCHES_CTE + """,
+bc AS (SELECT batch_id, count(*) AS cnt FROM lb GROUP BY batch_id)
+SELECT batch_id::BIGINT AS batch_id, cnt::BIGINT AS cnt,
+       sum(cnt) OVER (ORDER BY batch_id)::BIGINT AS total
+FROM bc
 """
 
 USER_SHARE_COUNTER_SQL = LOG_COUNT_PER_BATCH_SQL

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerflow.streaming import fs
+
 TICK_STREAM = T.StructType([
     T.StructField("msg_id", T.LongType()),
     T.StructField("source_id", T.LongType()),
@@ -91,12 +93,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one input table (a folder or file of parquet parts).
+    """Streaming read of one input table.
 
-    New parts that land under the path are picked up by later triggers; the
-    query's checkpoint records which parts were read.
+    A table stored as a folder is watched for new parquet parts; a table
+    stored as one file is read by watching its folder for that name. The
+    query's checkpoint records which parts were read, so each is read once.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
