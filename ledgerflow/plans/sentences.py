@@ -108,3 +108,16 @@ def count_entry_strings(spark: SparkSession, base: str) -> DataFrame:
 COUNT_ENTRY_STRINGS_SQL = "WITH " + SENTENCES_CTE + """
 SELECT word || '=' || count(*)::VARCHAR AS entry FROM sw GROUP BY word
 """
+
+
+USER_TOKEN_FUNCTION_SQL = "WITH " + SENTENCES_CTE + """
+SELECT sentence_id, spout_id, pos::BIGINT AS pos, word FROM sw
+"""
+
+USER_BATCH_WORD_MAPS_SQL = "WITH " + SENTENCES_CTE + """,
+b AS (SELECT sentence_id,
+             (row_number() OVER (PARTITION BY spout_id ORDER BY seq) - 1) // 3 AS batch_id FROM s),
+c AS (SELECT spout_id, batch_id::BIGINT AS batch_id, word, count(*)::BIGINT AS cnt
+      FROM sw JOIN b USING (sentence_id) GROUP BY 1, 2, 3)
+SELECT spout_id, batch_id, word, MAP([word], [cnt]) AS counts FROM c
+"""

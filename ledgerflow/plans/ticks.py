@@ -282,3 +282,9 @@ WITH m AS (SELECT msg_id, max(channel) AS channel FROM tick_stream GROUP BY msg_
 SELECT m.msg_id, m.channel, c.grouping, c.n_tasks, c.acking
 FROM m LEFT JOIN stream_channels c ON m.channel = c.channel
 """
+
+USER_COUNTER_SOURCE_SQL = """
+SELECT max(source_id) AS source_id, max(batch_id) AS batch_id, msg_id, max(seq) AS seq,
+       max(num) AS num
+FROM tick_stream GROUP BY msg_id
+"""

@@ -54,3 +54,27 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ship_package(spark: SparkSession, folder: str) -> str:
+    """Zips the ``ledgerflow`` package into ``folder`` and adds it to the
+    session's Python path on every executor (what ``--py-files`` does).
+
+    Needed when executors cannot import the package by themselves, so that
+    user functions defined in it can run there. Returns the zip's path.
+    """
+    import os
+    import zipfile
+
+    import ledgerflow
+
+    pkg_dir = os.path.dirname(os.path.abspath(ledgerflow.__file__))
+    target = os.path.join(folder, "ledgerflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    return target
