@@ -62,6 +62,8 @@ def order_buckets(df: DataFrame, order_value: Column, n_buckets: int | None = No
     probs = [i / n for i in range(1, n)]
     cuts = staged.approxQuantile(_ORD, probs, rel_err) if probs else []
     finite = sorted({c for c in cuts if c not in (float("inf"), float("-inf"))})
+    if not finite:
+        return staged.withColumn(out, F.lit(0)).drop(_ORD)
     splits = [float("-inf")] + finite + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=_ORD, outputCol=out,
                           handleInvalid="keep").transform(staged)
