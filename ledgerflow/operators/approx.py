@@ -1,8 +1,10 @@
 """Approximate counting in bounded memory.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``):
-  fixed-size sketches per task, merged after the shuffle, so repeats of a value
-  never raise the estimate.
+* Distinct counts use Spark's built-in DataSketches HLL aggregate
+  (``hll_sketch_agg``): a fixed-size sketch per task and key, merged after the
+  shuffle, so repeats of a value never raise the estimate. With
+  ``lgConfigK = 16`` the relative standard error is about 0.4%. The sketches
+  are mergeable, so per-period sketches can also be stored and rolled up.
 * Frequent items use mergeable Misra-Gries summaries (Agarwal et al.,
   "Mergeable Summaries", PODS 2012). Every task keeps at most ``k`` counters
   while it scans its rows; when there are more, the ``(k+1)``-th largest count
@@ -21,15 +23,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches: a 2% error is
-# four standard deviations.
-DISTINCT_RSD = 0.005
+# Log2 of the number of sketch buckets: 2^16 buckets give about 0.4% relative
+# standard error, so a 2% bound holds at five standard deviations.
+DISTINCT_LG_K = 16
 
 
 def approx_distinct(df: DataFrame, col: str, out: str = "est", keys: tuple[str, ...] = (),
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct ``col`` values (per ``keys``), as a double."""
-    est = F.approx_count_distinct(col, rsd).cast("double").alias(out)
+                    lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated number of distinct non-null ``col`` values (per ``keys``), as a double."""
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double").alias(out)
     return df.groupBy(*keys).agg(est) if keys else df.agg(est)
 
 

@@ -7,11 +7,11 @@ does not start with ``_`` or ``.``, each path once at its first write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.aggregate import merge_count_maps, word_count, word_count_maps
-from ledgerflow.operators.running import running_count, running_total
+from ledgerflow.operators.running import running_count
 from ledgerflow.plans import inputs
 from ledgerflow.plans.sql_text import FILES_CTE, SENTENCES_CTE
 from ledgerflow.sources.tables import read_table
@@ -141,8 +141,13 @@ def folder_word_count_per_poll(spark: SparkSession, base: str) -> DataFrame:
         .withColumn("poll_start", poll_minute("modified_at"))
     maps = word_count_maps(words, ["poll_start"])
     per_poll = merge_count_maps(maps, "counts", keys=["poll_start"], out="poll_cnt")
-    totals = running_total(per_poll, "poll_cnt", ["poll_start"], ["word"], out="total")
-    return totals.select("poll_start", "word", "poll_cnt", "total")
+    # After the per-poll merge a word has one row per poll it occurs in, at
+    # most one per minute of the covered time span, however large the files;
+    # a window per word is therefore bounded and needs no bucketing.
+    so_far = Window.partitionBy("word").orderBy("poll_start") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_poll.select("poll_start", "word", "poll_cnt",
+                           F.sum("poll_cnt").over(so_far).cast("bigint").alias("total"))
 
 
 FOLDER_WORD_COUNT_PER_POLL_SQL = "WITH " + FILES_CTE + """,

@@ -2,8 +2,8 @@
 
 Written with PySpark's Python data source API. Offsets are the sources' own
 batch numbers: a micro-batch from offset ``a`` to ``b`` serves every
-message whose ``batch_id`` lies in ``[a, b)``. The range is split into input
-partitions of a few batch ids each, and every partition reads only its rows
+message whose ``batch_id`` lies in ``[a, b)``. The range is split into ``numPartitions``
+input partitions of consecutive batch ids, and every partition reads only its rows
 (parquet statistics prune the rest) and reduces deliveries to messages. All
 deliveries of a message share its ``batch_id``, so that reduction is exact
 within a partition. Serving depends only on the offsets, so a micro-batch
@@ -38,7 +38,7 @@ class BatchRange(InputPartition):
 class CounterBatchReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
-        self.ids_per_partition = int(options.get("batchIdsPerPartition", "64"))
+        self.num_partitions = int(options.get("numPartitions", "8"))
 
     def initialOffset(self) -> dict:
         return {"batch": 0}
@@ -58,7 +58,7 @@ class CounterBatchReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         lo, hi = int(start["batch"]), int(end["batch"])
-        step = self.ids_per_partition
+        step = max(1, -(-(hi - lo) // self.num_partitions))
         return [BatchRange(a, min(a + step, hi)) for a in range(lo, hi, step)]
 
     def read(self, partition: BatchRange) -> Iterator[tuple]:

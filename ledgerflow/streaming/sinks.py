@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -97,24 +97,35 @@ class KeyedLedger:
     def write(self, df: DataFrame, mb: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/mb={mb}")
 
-    def _entries(self, spark: SparkSession, schema: str, before: int | None) -> DataFrame | None:
+    def _entries(self, spark: SparkSession, schema: str,
+                 before: int | None) -> tuple[DataFrame | None, int]:
         names = [n for n in fs.list_children(spark, self.root) if n.startswith("mb=")]
         mbs = sorted(int(n.split("=", 1)[1]) for n in names)
         mbs = [m for m in mbs if before is None or m < before]
         mbs = [m for m in mbs if fs.exists(spark, f"{self.root}/mb={m}/{SUCCESS}")]
         if not mbs:
-            return None
+            return None, 0
         paths = [f"{self.root}/mb={m}" for m in mbs]
-        return (spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-                .withColumn("_lf_mb", F.regexp_extract(F.col("_metadata.file_path"), r"mb=(\d+)", 1)
-                            .cast("bigint")))
+        df = (spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+              .withColumn("_lf_mb", F.regexp_extract(F.col("_metadata.file_path"), r"mb=(\d+)", 1)
+                          .cast("bigint")))
+        return df, len(mbs)
 
     def current(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
-        """Latest entry of every key (from micro-batches before ``before``)."""
-        entries = self._entries(spark, schema, before)
+        """Latest entry of every key (from micro-batches before ``before``).
+
+        With one micro-batch folder its rows are the answer; otherwise the
+        newest entry per key is picked by a hash aggregation (``max_by`` on
+        the micro-batch number), which pre-aggregates before the shuffle.
+        """
+        entries, n_folders = self._entries(spark, schema, before)
         if entries is None:
             return spark.createDataFrame([], schema)
         cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-        w = Window.partitionBy(*self.keys).orderBy(F.col("_lf_mb").desc())
-        return (entries.withColumn("_lf_nth", F.row_number().over(w))
-                .where(F.col("_lf_nth") == 1).select(*cols))
+        if n_folders == 1:
+            return entries.select(*cols)
+        rest = [c for c in cols if c not in self.keys]
+        latest = entries.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("_lf_mb")).alias("_lf_row"))
+        return latest.select(*self.keys, *[F.col(f"_lf_row.{c}").alias(c) for c in rest]) \
+            .select(*cols)
