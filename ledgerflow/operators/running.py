@@ -11,7 +11,8 @@ so every bucket holds about the same number of rows whatever the key skew:
 2. Each row gets its bucket by binary search over the cut points in the JVM
    (``Bucketizer``), so bucket numbers follow the order.
 3. Within ``(key, bucket)`` a window gives the in-bucket running value.
-4. One row per ``(key, bucket)`` gives, by a window over buckets, the carry
+4. One row per ``(key, bucket)``, aggregated from the window's output (which
+   is already partitioned that way), gives by a window over buckets the carry
    from all earlier buckets of the key. This table has at most
    ``keys x buckets`` rows and is never gathered in one place.
 5. The carry is joined back on ``(key, bucket)``; the join reuses the window's
@@ -55,12 +56,23 @@ def numeric_order(df: DataFrame, col: str) -> Column:
 
 
 def order_buckets(df: DataFrame, order_value: Column, n_buckets: int | None = None,
-                  rel_err: float = 0.0005, out: str = _BUCKET) -> DataFrame:
-    """Add ``out``: an order-preserving bucket number from quantile cut points."""
+                  rel_err: float = 0.0005, out: str = _BUCKET,
+                  cut_source: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: an order-preserving bucket number from quantile cut points.
+
+    The cut points only balance the buckets; any cut points give the same
+    results. ``cut_source`` (one numeric or timestamp column) lets a caller
+    take them from a cheap projection of the raw input instead of evaluating
+    ``df`` an extra time.
+    """
     n = n_buckets or max(4, 2 * shuffle_partitions(df.sparkSession))
     staged = df.withColumn(_ORD, F.coalesce(order_value.cast("double"), F.lit(float("-inf"))))
     probs = [i / n for i in range(1, n)]
-    cuts = staged.approxQuantile(_ORD, probs, rel_err) if probs else []
+    if cut_source is not None:
+        src = cut_source.select(numeric_order(cut_source, cut_source.columns[0]).alias(_ORD))
+    else:
+        src = staged
+    cuts = src.approxQuantile(_ORD, probs, rel_err) if probs else []
     finite = sorted({c for c in cuts if c not in (float("inf"), float("-inf"))})
     if not finite:
         return staged.withColumn(out, F.lit(0)).drop(_ORD)
@@ -93,7 +105,8 @@ def _combine(kind: str, carry: Column, inner: Column) -> Column:
 def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
                 keys: Sequence[str] = (), out: str = "total", kind: str = "sum",
                 exclusive: bool = False, descending: bool = False,
-                bucket_on: str | None = None, n_buckets: int | None = None) -> DataFrame:
+                bucket_on: str | None = None, n_buckets: int | None = None,
+                cut_source: DataFrame | None = None, materialize: bool = False) -> DataFrame:
     """Add ``out``: the ``kind`` aggregate of ``value`` over the rows of the same
     ``keys`` before this row in ``order`` (and the row itself unless
     ``exclusive``).
@@ -101,14 +114,23 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
     ``kind`` is ``sum`` (nulls add nothing), ``min``, ``max`` or ``last`` (the
     latest non-null value). ``descending`` walks the order backwards, which
     gives suffix aggregates. ``bucket_on`` names the numeric or timestamp
-    column used to cut buckets (default: the first order column). Null keys
-    form one group.
+    column used to cut buckets (default: the first order column);
+    ``cut_source`` optionally supplies that column's values from a cheaper
+    input. Null keys form one group.
+
+    With ``materialize`` the input is first written once with a reliable
+    ``checkpoint()`` under ``spark.checkpoint.dir``. Use it when the input is
+    itself an aggregation or join: the quantile pass, the window and the
+    bucket totals then read that copy instead of evaluating the input three
+    times, and a lost executor does not force a recomputation from the source.
     """
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}")
     v = F.col(value) if isinstance(value, str) else value
     keys = list(keys)
     bucket_col = bucket_on or order[0]
+    if materialize:
+        df = df.checkpoint(eager=True)
     staged = df.withColumn(_VAL, v)
     if keys:
         # A struct compares and hashes null fields as equal, so one column
@@ -116,7 +138,8 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
         # semantics for nulls.
         staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     part = [_KEY] if keys else []
-    staged = order_buckets(staged, numeric_order(staged, bucket_col), n_buckets)
+    staged = order_buckets(staged, numeric_order(staged, bucket_col), n_buckets,
+                           cut_source=cut_source)
 
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     bucket_sort = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
@@ -132,7 +155,10 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
         bucket_agg = _window_agg(kind, _VAL)
     earlier = Window.partitionBy(*part).orderBy(bucket_sort) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    carry = (staged.groupBy(*part, _BUCKET).agg(bucket_agg.alias(_BAGG))
+    # The bucket totals come from the window's output, which is already
+    # partitioned by (key, bucket): no second evaluation of the input and no
+    # further shuffle of the rows.
+    carry = (body.groupBy(*part, _BUCKET).agg(bucket_agg.alias(_BAGG))
              .select(*part, _BUCKET, _window_agg(kind, _BAGG).over(earlier).alias(_CARRY)))
 
     joined = body.join(carry, on=[*part, _BUCKET], how="inner")
@@ -144,29 +170,37 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
 
 def running_total(df: DataFrame, value: Column | str, order: Sequence[str],
                   keys: Sequence[str] = (), out: str = "total",
-                  bucket_on: str | None = None, n_buckets: int | None = None) -> DataFrame:
+                  bucket_on: str | None = None, n_buckets: int | None = None,
+                  cut_source: DataFrame | None = None, materialize: bool = False) -> DataFrame:
     """Add ``out``: 64-bit sum of ``value`` (nulls add 0) up to and including the row."""
     v = F.col(value) if isinstance(value, str) else value
     return running_agg(df, v.cast("bigint"), order, keys, out, "sum",
-                       bucket_on=bucket_on, n_buckets=n_buckets)
+                       bucket_on=bucket_on, n_buckets=n_buckets, cut_source=cut_source,
+                       materialize=materialize)
 
 
 def running_count(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
                   out: str = "cnt", bucket_on: str | None = None,
-                  n_buckets: int | None = None) -> DataFrame:
+                  n_buckets: int | None = None, cut_source: DataFrame | None = None,
+                  materialize: bool = False) -> DataFrame:
     """Add ``out``: 1-based position of the row within its key in ``order``."""
-    return running_total(df, F.lit(1), order, keys, out, bucket_on, n_buckets)
+    return running_total(df, F.lit(1), order, keys, out, bucket_on, n_buckets, cut_source,
+                         materialize)
 
 
 def rank0(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
-          out: str = "rank", bucket_on: str | None = None) -> DataFrame:
+          out: str = "rank", bucket_on: str | None = None,
+          cut_source: DataFrame | None = None, materialize: bool = False) -> DataFrame:
     """Add ``out``: 0-based position of the row within its key in ``order``."""
     tmp = "_lf_rank1"
-    return running_count(df, order, keys, tmp, bucket_on) \
+    return running_count(df, order, keys, tmp, bucket_on, cut_source=cut_source,
+                         materialize=materialize) \
         .withColumn(out, F.col(tmp) - F.lit(1)).drop(tmp)
 
 
 def previous_value(df: DataFrame, value: str, order: Sequence[str], keys: Sequence[str] = (),
-                   out: str = "prev", bucket_on: str | None = None) -> DataFrame:
+                   out: str = "prev", bucket_on: str | None = None,
+                   cut_source: DataFrame | None = None, materialize: bool = False) -> DataFrame:
     """Add ``out``: the latest non-null ``value`` of an earlier row of the key."""
-    return running_agg(df, value, order, keys, out, "last", exclusive=True, bucket_on=bucket_on)
+    return running_agg(df, value, order, keys, out, "last", exclusive=True, bucket_on=bucket_on,
+                       cut_source=cut_source, materialize=materialize)

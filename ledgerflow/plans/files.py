@@ -76,7 +76,7 @@ def file_word_occurrence_running(spark: SparkSession, base: str) -> DataFrame:
     """
     words = inputs.words_of_files(spark, base, keep=("file_id", "modified_at"))
     counted = running_count(words, ["modified_at", "file_id", "line_no", "pos"], ["word"],
-                            out="cnt", bucket_on="modified_at")
+                            out="cnt", bucket_on="modified_at", materialize=True)
     return counted.select("file_id", "line_no", "pos", "word", "cnt")
 
 

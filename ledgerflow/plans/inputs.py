@@ -24,9 +24,13 @@ def channels(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stream_channels")
 
 
+def feed(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "sentence_feed")
+
+
 def sentences(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct ``sentence_id`` of the sentence feed."""
-    return sentence_messages(read_table(spark, base, "sentence_feed"))
+    return sentence_messages(feed(spark, base))
 
 
 def sentence_words(spark: SparkSession, base: str,

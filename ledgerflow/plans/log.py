@@ -102,7 +102,8 @@ SELECT word, count(*)::BIGINT AS cnt FROM txn_log GROUP BY word
 
 def running_batch_totals(counts: DataFrame) -> DataFrame:
     """batch_id, cnt, total: rows in batches 0 .. batch_id."""
-    return running_total(counts, "cnt", ["batch_id"], out="total").select("batch_id", "cnt", "total")
+    return running_total(counts, "cnt", ["batch_id"], out="total", materialize=True) \
+        .select("batch_id", "cnt", "total")
 
 
 EXACTLY_ONCE_LOG_COUNT_SQL = "WITH " + LOG_BATCHES_CTE + """,

@@ -127,7 +127,7 @@ def asof_answers(sentence_words: DataFrame, reqs: DataFrame) -> DataFrame:
                      F.lit(0).alias("n"), "request_id", "pos")
     events = occ.unionByName(asks)
     counted = running_total(events, "n", ["t", "kind", "request_id", "pos"], ["word"],
-                            out="asof", bucket_on="t")
+                            out="asof", bucket_on="t", materialize=True)
     per_request = (counted.where(F.col("kind") == 1)
                    .groupBy("request_id").agg(F.sum("asof").alias("_lf_total")))
     return (reqs.select("request_id", "requested_at")

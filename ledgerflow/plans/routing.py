@@ -20,7 +20,7 @@ def round_robin_shards(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     and dealt out in turn, so shard sizes differ by at most one.
     """
     msgs = inputs.messages(spark, base).select("msg_id")
-    numbered = running_count(msgs, ["msg_id"], out="_lf_i")
+    numbered = running_count(msgs, ["msg_id"], out="_lf_i", materialize=True)
     return numbered.select("msg_id", F.pmod(F.col("_lf_i") - 1, F.lit(n)).cast("bigint").alias("shard"))
 
 
@@ -69,7 +69,8 @@ def task_local_sums(spark: SparkSession, base: str, n_tasks: int = 4) -> DataFra
     """
     msgs = inputs.messages(spark, base).select("msg_id", "num", "emitted_at")
     routed = shard_balanced(msgs, n_tasks, out="task")
-    summed = running_total(routed, "num", ["emitted_at", "msg_id"], ["task"], out="task_total")
+    summed = running_total(routed, "num", ["emitted_at", "msg_id"], ["task"], out="task_total",
+                           materialize=True)
     return summed.select("task", "msg_id", "num", "task_total")
 
 

@@ -49,7 +49,7 @@ SELECT sentence_id, spout_id, seq, sentence, emitted_at, deliveries::BIGINT AS d
 def batched_sentences(spark: SparkSession, base: str) -> DataFrame:
     """Distinct sentences with ``batch_id``: consecutive batches of three per source."""
     sents = inputs.sentences(spark, base).select("spout_id", "sentence_id", "seq", "sentence")
-    return fixed_size_batches(sents, ["seq"], ["spout_id"], BATCH_SIZE)
+    return fixed_size_batches(sents, ["seq"], ["spout_id"], BATCH_SIZE, materialize=True)
 
 
 def sentence_fixed_batches(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +67,7 @@ FROM s
 def sentence_cyclic_batches(spark: SparkSession, base: str) -> DataFrame:
     """Three full replays of each source's sentences in batches of three."""
     sents = inputs.sentences(spark, base).select("spout_id", "sentence_id", "seq")
-    cyc = cyclic_batches(sents, ["seq"], ["spout_id"], BATCH_SIZE, PASSES)
+    cyc = cyclic_batches(sents, ["seq"], ["spout_id"], BATCH_SIZE, PASSES, materialize=True)
     return cyc.select("spout_id", "cycle_no", "batch_id", "sentence_id")
 
 

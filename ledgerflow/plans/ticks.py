@@ -55,7 +55,7 @@ FROM m GROUP BY channel
 def source_running_total(spark: SparkSession, base: str) -> DataFrame:
     """Running total of each source's values in its own ``seq`` order."""
     msgs = inputs.messages(spark, base).select("source_id", "seq", "msg_id", "num")
-    return running_total(msgs, "num", ["seq"], ["source_id"])
+    return running_total(msgs, "num", ["seq"], ["source_id"], materialize=True)
 
 
 SOURCE_RUNNING_TOTAL_SQL = """
@@ -68,9 +68,10 @@ FROM m
 """
 
 
-def emission_running_total(msgs: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def emission_running_total(msgs: DataFrame, keys: tuple[str, ...] = (),
+                           materialize: bool = True) -> DataFrame:
     """Running total over messages in emission order (``emitted_at``, ``msg_id``)."""
-    return running_total(msgs, "num", ["emitted_at", "msg_id"], list(keys))
+    return running_total(msgs, "num", ["emitted_at", "msg_id"], list(keys), materialize=materialize)
 
 
 COUNTER_RUNNING_TOTAL_SQL = """
@@ -253,8 +254,10 @@ FROM m GROUP BY source_id, batch_id
 
 def batch_running_totals(ledger: DataFrame) -> DataFrame:
     """Per source, messages and value delivered in batches up to each batch."""
-    so_far = running_total(ledger, "n_msgs", ["batch_id"], ["source_id"], out="msgs_so_far")
-    so_far = running_total(so_far, "total", ["batch_id"], ["source_id"], out="total_so_far")
+    so_far = running_total(ledger, "n_msgs", ["batch_id"], ["source_id"], out="msgs_so_far",
+                           materialize=True)
+    so_far = running_total(so_far, "total", ["batch_id"], ["source_id"], out="total_so_far",
+                           materialize=True)
     return so_far.select("source_id", "batch_id", "n_msgs", "msgs_so_far", "total_so_far")
 
 

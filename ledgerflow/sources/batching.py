@@ -18,16 +18,17 @@ from ledgerflow.operators.running import rank0
 
 
 def fixed_size_batches(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
-                       size: int = 3, out: str = "batch_id") -> DataFrame:
+                       size: int = 3, out: str = "batch_id",
+                       materialize: bool = False) -> DataFrame:
     """Adds ``out`` = (0-based position within ``keys`` by ``order``) div ``size``."""
-    ranked = rank0(rows, order, keys, out="_lf_pos")
+    ranked = rank0(rows, order, keys, out="_lf_pos", materialize=materialize)
     return ranked.withColumn(out, F.floor(F.col("_lf_pos") / F.lit(size)).cast("bigint")) \
         .drop("_lf_pos")
 
 
 def cyclic_batches(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (),
                    size: int = 3, passes: int = 3, cycle: str = "cycle_no",
-                   out: str = "batch_id") -> DataFrame:
+                   out: str = "batch_id", materialize: bool = False) -> DataFrame:
     """Replays every key's rows ``passes`` times in batches of ``size``.
 
     In pass ``c`` row ``i`` (of ``n``) goes to batch
@@ -35,7 +36,7 @@ def cyclic_batches(rows: DataFrame, order: Sequence[str], keys: Sequence[str] =
     ids run on without gaps. The per-key row count is an aggregation joined
     back on the key, and the passes are generated in each task.
     """
-    ranked = rank0(rows, order, keys, out="_lf_pos")
+    ranked = rank0(rows, order, keys, out="_lf_pos", materialize=materialize)
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lf_n")) if keys else \
         rows.agg(F.count(F.lit(1)).alias("_lf_n"))
     joined = ranked.join(sizes, on=list(keys), how="inner") if keys else ranked.crossJoin(sizes)
