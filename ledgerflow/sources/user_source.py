@@ -4,7 +4,7 @@ Written with PySpark's Python data source API. Offsets are the sources' own
 batch numbers: a micro-batch from offset ``a`` to ``b`` serves every
 message whose ``batch_id`` lies in ``[a, b)``. The range is split into ``numPartitions``
 input partitions of consecutive batch ids, and every partition reads only its rows
-(parquet statistics prune the rest) and reduces deliveries to messages. All
+(parquet statistics prune the rest) and reduces deliveries to messages, returned as one Arrow batch. All
 deliveries of a message share its ``batch_id``, so that reduction is exact
 within a partition. Serving depends only on the offsets, so a micro-batch
 replayed before its commit is identical; Spark's offset log in the query
@@ -22,6 +22,15 @@ SOURCE_NAME = "counter_batches"
 SCHEMA = "source_id bigint, batch_id bigint, msg_id bigint, seq bigint, num bigint"
 
 
+def _arrow_schema():
+    import pyarrow as pa
+    return pa.schema([(name, pa.int64()) for name in
+                      ("source_id", "batch_id", "msg_id", "seq", "num")])
+
+
+ARROW_SCHEMA = _arrow_schema()
+
+
 def _parquet_files(path: str) -> list[str]:
     if os.path.isdir(path):
         return sorted(os.path.join(root, f) for root, _, files in os.walk(path)
@@ -61,7 +70,7 @@ class CounterBatchReader(DataSourceStreamReader):
         step = max(1, -(-(hi - lo) // self.num_partitions))
         return [BatchRange(a, min(a + step, hi)) for a in range(lo, hi, step)]
 
-    def read(self, partition: BatchRange) -> Iterator[tuple]:
+    def read(self, partition: BatchRange) -> Iterator:
         import pyarrow.parquet as pq
         cols = ["msg_id", "source_id", "seq", "num", "batch_id"]
         filters = [("batch_id", ">=", partition.lo), ("batch_id", "<", partition.hi)]
@@ -75,9 +84,10 @@ class CounterBatchReader(DataSourceStreamReader):
             source_id=("source_id", "max"), seq=("seq", "max"), num=("num", "max"),
             batch_id=("batch_id", "max"))
         msgs = msgs.sort_values(["source_id", "batch_id", "seq"])
-        for r in msgs.itertuples(index=False):
-            num = None if pd.isna(r.num) else int(r.num)
-            yield (int(r.source_id), int(r.batch_id), int(r.msg_id), int(r.seq), num)
+        import pyarrow as pa
+        out = pa.RecordBatch.from_pandas(msgs[["source_id", "batch_id", "msg_id", "seq", "num"]],
+                                         schema=ARROW_SCHEMA, preserve_index=False)
+        yield out
 
     def commit(self, end: dict) -> None:
         # Progress is recorded in the query's offset and commit logs.
