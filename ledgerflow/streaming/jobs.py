@@ -19,7 +19,6 @@ from ledgerflow.functions.scalar import is_even
 from ledgerflow.functions.text import SPACE, explode_words
 from ledgerflow.operators.aggregate import word_count
 from ledgerflow.operators.lookup import request_word_sum
-from ledgerflow.operators.messages import tick_messages
 from ledgerflow.operators.running import running_total
 from ledgerflow.sources.text_folder import file_words, skip_reason
 from ledgerflow.streaming.sinks import KeyedLedger, SnapshotPublisher, append_sink
@@ -231,34 +230,6 @@ def exactly_once_log_stream(log: DataFrame, root: str, checkpoint: str,
 # ---------------------------------------------------------------- running totals
 
 
-MSG_LEDGER_SCHEMA = ("msg_id bigint, source_id bigint, seq bigint, num bigint, channel string, "
-                     "batch_id bigint, emitted_at timestamp, first_delivered_at timestamp, "
-                     "attempts bigint")
-
-
-def _merge_messages(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Messages of a micro-batch that are new or change a known message
-    (a value found, an earlier arrival or a higher attempt), merged with what
-    was known."""
-    fresh = tick_messages(batch).drop("deliveries")
-    old = seen.select(*[F.col(c).alias(f"_o_{c}") for c in seen.columns])
-    j = fresh.join(old, fresh["msg_id"] == old["_o_msg_id"], "left")
-    merged = j.select(
-        "msg_id",
-        *[F.coalesce(F.col(f"_o_{c}"), F.col(c)).alias(c)
-          for c in ("source_id", "seq", "channel", "batch_id", "emitted_at")],
-        F.coalesce(F.col("_o_num"), F.col("num")).alias("num"),
-        F.least(F.col("_o_first_delivered_at"), F.col("first_delivered_at")).alias("first_delivered_at"),
-        F.greatest(F.col("_o_attempts"), F.col("attempts")).alias("attempts"),
-        F.col("_o_msg_id").isNull().alias("_lf_new"),
-        (F.col("_o_num").isNull() & F.col("num").isNotNull()).alias("_lf_num_found"),
-        (F.col("first_delivered_at") < F.col("_o_first_delivered_at")).alias("_lf_earlier"),
-        (F.col("attempts") > F.col("_o_attempts")).alias("_lf_more"))
-    changed = F.col("_lf_new") | F.col("_lf_num_found") | F.coalesce(F.col("_lf_earlier"), F.lit(False)) \
-        | F.coalesce(F.col("_lf_more"), F.lit(False))
-    return merged.where(changed).drop("_lf_new", "_lf_num_found", "_lf_earlier", "_lf_more")
-
-
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other (SQL grouping rules)."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
@@ -267,75 +238,117 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _message_state(ticks: DataFrame) -> DataFrame:
+    """Streaming aggregation keeping one merged record per ``msg_id`` in the
+    state store; in update mode each micro-batch emits the records of the
+    messages it touched (new ones, replays, copies)."""
+    return ticks.groupBy("msg_id").agg(
+        F.max("source_id").alias("source_id"), F.max("seq").alias("seq"),
+        F.max("num").alias("num"), F.max("channel").alias("channel"),
+        F.max("batch_id").alias("batch_id"), F.max("emitted_at").alias("emitted_at"),
+        F.min("delivered_at").alias("first_delivered_at"),
+        (F.max("attempt").cast("bigint") + F.lit(1)).alias("attempts"))
+
+
+MSG_BUCKET = "_lf_tb"
+MSG_STORE_SCHEMA = ("msg_id bigint, source_id bigint, seq bigint, num bigint, channel string, "
+                    "batch_id bigint, emitted_at timestamp, first_delivered_at timestamp, "
+                    f"attempts bigint, {MSG_BUCKET} bigint")
+
+
 def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
                          order: Sequence[str] = ("emitted_at", "msg_id"),
-                         keys: Sequence[str] = ()) -> DataStreamWriter:
+                         keys: Sequence[str] = (), bucket_seconds: int = 3600) -> DataStreamWriter:
     """Running total of message values per ``keys`` in ``order``, kept exact
     under replays, copies, late arrivals and restarts.
 
-    Per micro-batch: messages that are new (or whose value first became
-    readable) are entered in the message ledger. For every key they touch,
-    the totals from the earliest changed position on are recomputed (the
-    carry is the sum of all earlier messages of the key) and written to the
-    totals ledger, whose newest entry per ``msg_id`` is the answer. A late
-    message thus rewrites only the suffix after it.
+    The state store merges all deliveries of a message, so each micro-batch
+    sees only the messages it changed. Messages are stored by time bucket of
+    the first order column (``bucket_seconds``), next to one total per key and
+    bucket. For every key a micro-batch touches, the buckets from its earliest
+    changed message on are re-read (partition pruning skips the rest), their
+    running totals recomputed on top of the carry (the sum of the earlier
+    buckets' totals) and written to the totals ledger, whose newest entry per
+    ``msg_id`` is the answer. The work per micro-batch is bounded by how late
+    messages arrive, not by the length of the history.
     """
-    msg_ledger = KeyedLedger(f"{root}/messages", ["msg_id"])
+    msg_store = KeyedLedger(f"{root}/messages", ["msg_id"])
+    bucket_totals = KeyedLedger(f"{root}/buckets", [*keys, MSG_BUCKET])
     totals = KeyedLedger(f"{root}/totals", ["msg_id"])
     order = list(order)
     keys = list(keys)
-
-    def step(batch: DataFrame, mb: int) -> None:
-        spark = batch.sparkSession
-        seen = msg_ledger.current(spark, MSG_LEDGER_SCHEMA, before=mb)
-        changed = _merge_messages(batch, seen)
-        msg_ledger.write(changed.select(*[c.split(" ")[0] for c in MSG_LEDGER_SCHEMA.split(", ")]), mb)
-        everything = msg_ledger.current(spark, MSG_LEDGER_SCHEMA)
-        pos = F.struct(*[F.col(c) for c in order])
-        start = changed.groupBy(*keys).agg(F.min(pos).alias("_lf_start"))
-        tagged = _join_on_keys(everything, start, keys, "inner") if keys else everything.crossJoin(start)
-        carry = tagged.where(pos < F.col("_lf_start")).groupBy(*keys) \
-            .agg(F.sum("num").alias("_lf_carry"))
-        suffix = tagged.where(pos >= F.col("_lf_start")).drop("_lf_start")
-        summed = running_total(suffix, "num", order, keys, out="_lf_in")
+    width = bucket_seconds * 1_000_000
+    bucket_schema = ", ".join([f"{k} string" if k == "channel" else f"{k} bigint" for k in keys]
+                              + [f"{MSG_BUCKET} bigint", "total bigint"])
+
+    def step(changed: DataFrame, mb: int) -> None:
+        spark = changed.sparkSession
+        changed = changed.withColumn(
+            MSG_BUCKET, F.floor(F.unix_micros(F.col(order[0])) / F.lit(width)).cast("bigint"))
+        msg_store.write(changed, mb, partition_by=[MSG_BUCKET])
+        start = changed.groupBy(*keys).agg(F.min(MSG_BUCKET).alias("_lf_tb0"))
+        first = start.agg(F.min("_lf_tb0")).collect()[0][0]
+        if first is None:
+            return
+        recent = msg_store.current(spark, MSG_STORE_SCHEMA, where=F.col(MSG_BUCKET) >= F.lit(first))
+        scoped = _join_on_keys(recent, start, keys, "inner") if keys else recent.crossJoin(start)
+        suffix = scoped.where(F.col(MSG_BUCKET) >= F.col("_lf_tb0"))
+        earlier = bucket_totals.current(spark, bucket_schema)
+        earlier = _join_on_keys(earlier, start, keys, "inner") if keys else earlier.crossJoin(start)
+        carry = earlier.where(F.col(MSG_BUCKET) < F.col("_lf_tb0")).groupBy(*keys) \
+            .agg(F.sum("total").alias("_lf_carry"))
+        summed = running_total(suffix.drop("_lf_tb0"), "num", order, keys, out="_lf_in",
+                               materialize=True)
         # Without keys the carry is one row (a global aggregate always is).
         withc = _join_on_keys(summed, carry, keys, "left") if keys else summed.crossJoin(carry)
         out = withc.withColumn("total", (F.coalesce("_lf_carry", F.lit(0)) + F.col("_lf_in")).cast("bigint"))
         totals.write(out.select("msg_id", "source_id", "seq", "channel", "num",
                                 "emitted_at", "first_delivered_at", "total"), mb)
+        bucket_totals.write(suffix.groupBy(*keys, MSG_BUCKET).agg(
+            F.coalesce(F.sum("num"), F.lit(0)).cast("bigint").alias("total")), mb)
 
-    return ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    return (_message_state(ticks).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(step))
 
 
 TOTALS_SCHEMA = ("msg_id bigint, source_id bigint, seq bigint, channel string, num bigint, "
                  "emitted_at timestamp, first_delivered_at timestamp, total bigint")
 
 
-def source_batch_ledger_stream(ticks: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
+def source_batch_ledger_stream(ticks: DataFrame, root: str, checkpoint: str,
+                               batches_per_bucket: int = 64) -> DataStreamWriter:
     """One ledger entry per source batch (messages, value sum, attempts).
 
-    New or changed messages go to a message ledger; every source batch they
-    touch is recounted from it and its entry rewritten, so a batch delivered
-    again replaces its entry instead of adding to it.
+    The state store merges all deliveries of a message, so each micro-batch
+    sees only the messages it changed. Messages are stored by bucket of
+    ``batch_id`` (``batches_per_bucket`` consecutive batches); the source
+    batches a micro-batch touches are recounted from their buckets only and
+    their entries rewritten, so a batch delivered again replaces its entry
+    instead of adding to it.
     """
-    msg_ledger = KeyedLedger(f"{root}/messages", ["msg_id"])
+    msg_store = KeyedLedger(f"{root}/messages", ["msg_id"])
     batches = KeyedLedger(f"{root}/batches", ["source_id", "batch_id"])
 
-    def step(batch: DataFrame, mb: int) -> None:
-        spark = batch.sparkSession
-        seen = msg_ledger.current(spark, MSG_LEDGER_SCHEMA, before=mb)
-        changed = _merge_messages(batch, seen)
-        msg_ledger.write(changed.select(*[c.split(" ")[0] for c in MSG_LEDGER_SCHEMA.split(", ")]), mb)
+    def step(changed: DataFrame, mb: int) -> None:
+        spark = changed.sparkSession
+        changed = changed.withColumn(
+            MSG_BUCKET, F.floor(F.col("batch_id") / F.lit(batches_per_bucket)).cast("bigint"))
+        msg_store.write(changed, mb, partition_by=[MSG_BUCKET])
+        touched_buckets = [r[0] for r in changed.select(MSG_BUCKET).distinct().collect()]
+        if not touched_buckets:
+            return
         touched = changed.select("source_id", "batch_id").distinct()
-        everything = msg_ledger.current(spark, MSG_LEDGER_SCHEMA)
-        entries = everything.join(touched, ["source_id", "batch_id"], "left_semi") \
+        stored = msg_store.current(spark, MSG_STORE_SCHEMA,
+                                   where=F.col(MSG_BUCKET).isin(touched_buckets))
+        entries = stored.join(touched, ["source_id", "batch_id"], "left_semi") \
             .groupBy("source_id", "batch_id").agg(
                 F.count(F.lit(1)).alias("n_msgs"),
                 F.coalesce(F.sum("num"), F.lit(0)).cast("bigint").alias("total"),
                 F.max("attempts").alias("attempts"))
         batches.write(entries, mb)
 
-    return ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    return (_message_state(ticks).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(step))
 
 
 SOURCE_BATCH_SCHEMA = "source_id bigint, batch_id bigint, n_msgs bigint, total bigint, attempts bigint"

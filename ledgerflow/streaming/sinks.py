@@ -94,8 +94,16 @@ class KeyedLedger:
         self.root = root.rstrip("/")
         self.keys = list(keys)
 
-    def write(self, df: DataFrame, mb: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/mb={mb}")
+    def write(self, df: DataFrame, mb: int, partition_by: Sequence[str] = ()) -> None:
+        """Writes micro-batch ``mb``'s entries, replacing an earlier attempt of it.
+
+        ``partition_by`` lays the folder out by those columns, so that readers
+        filtering on them skip the other folders.
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/mb={mb}")
 
     def _entries(self, spark: SparkSession, schema: str,
                  before: int | None) -> tuple[DataFrame | None, int]:
@@ -111,8 +119,11 @@ class KeyedLedger:
                           .cast("bigint")))
         return df, len(mbs)
 
-    def current(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
-        """Latest entry of every key (from micro-batches before ``before``).
+    def current(self, spark: SparkSession, schema: str, before: int | None = None,
+                where=None) -> DataFrame:
+        """Latest entry of every key (from micro-batches before ``before``),
+        among the entries matching ``where`` (a filter on partition columns
+        prunes whole folders).
 
         With one micro-batch folder its rows are the answer; otherwise the
         newest entry per key is picked by a hash aggregation (``max_by`` on
@@ -121,6 +132,8 @@ class KeyedLedger:
         entries, n_folders = self._entries(spark, schema, before)
         if entries is None:
             return spark.createDataFrame([], schema)
+        if where is not None:
+            entries = entries.where(where)
         cols = [c.strip().split(" ")[0] for c in schema.split(",")]
         if n_folders == 1:
             return entries.select(*cols)

@@ -82,14 +82,18 @@ def _expected_totals(parts, keys):
 
 def test_running_total_stream_survives_restart_and_late_data(spark, scratch):
     parts = _tick_parts()
-    for keys in ((), ("channel",)):
-        base = os.path.join(scratch, f"in{len(keys)}")
-        work = os.path.join(scratch, f"work{len(keys)}")
+    # Five-second buckets spread the 30 messages over several stored buckets,
+    # so carries between buckets are exercised; an hour puts them in one.
+    for keys, width in (((), 5), (("channel",), 5), (("channel",), 3600)):
+        base = os.path.join(scratch, f"in{len(keys)}_{width}")
+        work = os.path.join(scratch, f"work{len(keys)}_{width}")
         _write_parts(spark, base, "tick_stream", parts[:1])
+
         def run():
             stream = stream_table(spark, base, "tick_stream", max_files_per_trigger=1)
             jobs.run_available(jobs.running_total_stream(stream, work, f"{work}/chk",
-                                                         ("emitted_at", "msg_id"), keys))
+                                                         ("emitted_at", "msg_id"), keys,
+                                                         bucket_seconds=width))
         run()
         _write_parts(spark, base, "tick_stream", parts[1:])
         run()
@@ -224,3 +228,27 @@ def test_later_requests_see_newer_counts(spark, scratch):
 def test_stream_reader_accepts_a_single_file(spark, data_root):
     single = stream_table(spark, os.path.join(data_root, "sf0.001"), "stream_channels")
     assert single.isStreaming
+
+
+def test_source_batch_ledger_replaces_replayed_batches(spark, scratch):
+    parts = _tick_parts()
+    base = os.path.join(scratch, "ledger_in")
+    work = os.path.join(scratch, "ledger_out")
+    _write_parts(spark, base, "tick_stream", parts)
+
+    def run():
+        stream = stream_table(spark, base, "tick_stream", max_files_per_trigger=1)
+        jobs.run_available(jobs.source_batch_ledger_stream(stream, work, f"{work}/chk",
+                                                           batches_per_bucket=2))
+
+    run()
+    _drop_last_commit(f"{work}/chk")
+    run()
+    got = KeyedLedger(f"{work}/batches", ["source_id", "batch_id"]).current(
+        spark, jobs.SOURCE_BATCH_SCHEMA)
+    pdf = pd.DataFrame([r for p in parts for r in p], columns=[f.name for f in SCHEMAS["tick_stream"]])
+    msgs = pdf.groupby("msg_id").agg(source_id=("source_id", "max"), batch_id=("batch_id", "max"),
+                                     num=("num", "max"), attempt=("attempt", "max")).reset_index()
+    expected = {(int(k[0]), int(k[1])): (len(g), int(g["num"].fillna(0).sum()), int(g["attempt"].max()) + 1)
+                for k, g in msgs.groupby(["source_id", "batch_id"])}
+    assert {(r.source_id, r.batch_id): (r.n_msgs, r.total, r.attempts) for r in got.collect()} == expected
