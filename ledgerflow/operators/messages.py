@@ -2,10 +2,13 @@
 
 A message is one ``msg_id`` (one sentence is one ``sentence_id``). It may be
 delivered several times: a failed batch is delivered again with a higher
-``attempt``, and some rows are exact copies. Fields the deliveries share are
-taken with ``max``, which is deterministic and skips nulls, so a delivery whose
+``attempt``, and some rows are exact copies. Fields the deliveries share are taken
+with ``max``, which is deterministic and skips nulls, so a delivery whose
 payload was unreadable (``num`` null) does not hide the value another delivery
-of the same message carries.
+of the same message carries. Where rows of one id are exact copies (a
+sentence's deliveries, the reports of one delivery) all columns are grouping
+keys instead, which keeps the aggregation hash-based; ``max`` over a string
+would make it sort-based.
 
 Each reduction is one hash aggregation on the id: partial aggregation runs
 before the shuffle, and since an id has only a handful of deliveries there is
@@ -40,15 +43,11 @@ def sentence_messages(feed: DataFrame) -> DataFrame:
 
     Columns: sentence_id, spout_id, seq, sentence, emitted_at, deliveries.
     """
-    return feed.groupBy("sentence_id").agg(
-        F.max("spout_id").alias("spout_id"),
-        F.max("seq").alias("seq"),
-        F.max("sentence").alias("sentence"),
-        F.max("emitted_at").alias("emitted_at"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
+    return feed.groupBy("sentence_id", "spout_id", "seq", "sentence", "emitted_at").agg(
+        F.count(F.lit(1)).alias("deliveries"))
 
 
 def distinct_deliveries(ticks: DataFrame) -> DataFrame:
-    """One row per delivery ``(msg_id, attempt)`` with the message's channel."""
-    return ticks.groupBy("msg_id", "attempt").agg(F.max("channel").alias("channel"))
+    """One row per delivery ``(msg_id, attempt)`` with its channel; the rows of
+    one delivery are exact copies."""
+    return ticks.select("msg_id", "attempt", "channel").distinct()

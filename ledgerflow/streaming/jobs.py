@@ -84,9 +84,7 @@ MESSAGE_DEDUP_SCHEMA = ("msg_id bigint, source_id bigint, seq bigint, num bigint
 
 def sentence_dedup_stream(feed: DataFrame, ledger_root: str, checkpoint: str) -> DataStreamWriter:
     """One row per sentence id with its delivery count (state kept per id)."""
-    agg = feed.groupBy("sentence_id").agg(
-        F.max("spout_id").alias("spout_id"), F.max("seq").alias("seq"),
-        F.max("sentence").alias("sentence"), F.max("emitted_at").alias("emitted_at"),
+    agg = feed.groupBy("sentence_id", "spout_id", "seq", "sentence", "emitted_at").agg(
         F.count(F.lit(1)).alias("deliveries"))
     ledger = KeyedLedger(ledger_root, ["sentence_id"])
     return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
