@@ -22,4 +22,13 @@ Packages:
   ``(spark, table_dir)`` returning a DataFrame.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# User-function adapters and examples are defined in this package; pickling
+# the package's code by value ships it inside each task, so executors need
+# only PySpark, not an installed copy of ledgerflow.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

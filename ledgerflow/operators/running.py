@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.session import shuffle_partitions
+from ledgerflow.session import checkpoint_root, shuffle_partitions
 
 _ORD = "_lf_ord"
 _BUCKET = "_lf_bucket"
@@ -130,6 +130,7 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
     keys = list(keys)
     bucket_col = bucket_on or order[0]
     if materialize:
+        checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
     staged = df.withColumn(_VAL, v)
     if keys:

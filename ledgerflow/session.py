@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, ledgers, snapshots and lineage cuts all live under
-    it, so that they survive the loss of any executor. The library never picks
-    a machine-local folder by itself.
+    it, so that they survive the loss of any executor. On a cluster the
+    setting is required. A local-mode session (one machine) without it gets a
+    fresh scratch folder, set as its checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs "
-            "that keep state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running jobs "
+                "that keep state")
+        root = tempfile.mkdtemp(prefix="ledgerflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -55,27 +60,3 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def ship_package(spark: SparkSession, folder: str) -> str:
-    """Zips the ``ledgerflow`` package into ``folder`` and adds it to the
-    session's Python path on every executor (what ``--py-files`` does).
-
-    Needed when executors cannot import the package by themselves, so that
-    user functions defined in it can run there. Returns the zip's path.
-    """
-    import os
-    import zipfile
-
-    import ledgerflow
-
-    pkg_dir = os.path.dirname(os.path.abspath(ledgerflow.__file__))
-    target = os.path.join(folder, "ledgerflow.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, names in os.walk(pkg_dir):
-            for name in names:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(target)
-    return target

@@ -111,13 +111,8 @@ class CounterBatchSource(DataSource):
 def register(spark) -> str:
     """Registers the source with ``spark`` and returns its format name.
 
-    The module is pickled by value, so the Python processes that plan and
-    read the source need nothing but PySpark itself.
+    The package is pickled by value (see ``ledgerflow``), so the Python
+    processes that plan and read the source need nothing but PySpark itself.
     """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(CounterBatchSource)
     return SOURCE_NAME

@@ -171,9 +171,13 @@ def consume_once_stream(drops: DataFrame, read_root: str, checkpoint: str,
         spark = batch.sparkSession
         seen = read_ledger.current(spark, READ_FILES_SCHEMA, before=mb).select("path")
         new = first_writes_in(batch).join(seen, "path", "left_anti")
-        read_ledger.write(new.select("file_id", "path", "modified_at"), mb)
         if publisher is None:
+            read_ledger.write(new.select("file_id", "path", "modified_at"), mb)
             return
+        # The bodies of the files read go to the ledger folder too, so the
+        # counts below read them back instead of evaluating the batch again.
+        read_ledger.write(new.select("file_id", "path", "modified_at", "body"), mb)
+        new = read_ledger.read_mb(spark, READ_FILES_SCHEMA + ", body string", mb)
         delta = word_count(file_words(new))
         previous = publisher.read_latest(spark, COUNTS_SCHEMA, before=mb)
         merged = previous.unionByName(delta).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
@@ -284,6 +288,7 @@ def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
         changed = changed.withColumn(
             MSG_BUCKET, F.floor(F.unix_micros(F.col(order[0])) / F.lit(width)).cast("bigint"))
         msg_store.write(changed, mb, partition_by=[MSG_BUCKET])
+        changed = msg_store.read_mb(spark, MSG_STORE_SCHEMA, mb)
         start = changed.groupBy(*keys).agg(F.min(MSG_BUCKET).alias("_lf_tb0"))
         first = start.agg(F.min("_lf_tb0")).collect()[0][0]
         if first is None:
@@ -332,6 +337,7 @@ def source_batch_ledger_stream(ticks: DataFrame, root: str, checkpoint: str,
         changed = changed.withColumn(
             MSG_BUCKET, F.floor(F.col("batch_id") / F.lit(batches_per_bucket)).cast("bigint"))
         msg_store.write(changed, mb, partition_by=[MSG_BUCKET])
+        changed = msg_store.read_mb(spark, MSG_STORE_SCHEMA, mb)
         touched_buckets = [r[0] for r in changed.select(MSG_BUCKET).distinct().collect()]
         if not touched_buckets:
             return

@@ -94,17 +94,31 @@ class KeyedLedger:
         self.root = root.rstrip("/")
         self.keys = list(keys)
 
-    def write(self, df: DataFrame, mb: int, partition_by: Sequence[str] = ()) -> None:
+    def write(self, df: DataFrame, mb: int, partition_by: Sequence[str] = (),
+              writers_per_partition: int = 4) -> None:
         """Writes micro-batch ``mb``'s entries, replacing an earlier attempt of it.
 
         ``partition_by`` lays the folder out by those columns, so that readers
-        filtering on them skip the other folders.
+        filtering on them skip the other folders. Rows are first routed so that
+        each partition folder is written by at most ``writers_per_partition``
+        tasks (a hash salt spreads a large one), which bounds the file count.
         """
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_partition))
+            df = df.repartition(*[F.col(c) for c in partition_by], salt)
+            writer = df.write.mode("overwrite").partitionBy(*partition_by)
         writer.parquet(f"{self.root}/mb={mb}")
 
+    def read_mb(self, spark: SparkSession, schema: str, mb: int) -> DataFrame:
+        """The entries micro-batch ``mb`` wrote, read back from their folder.
+
+        Reusing this instead of the micro-batch DataFrame avoids running the
+        micro-batch's plan (and its stateful operators) once per action.
+        """
+        return spark.read.schema(schema).option("basePath", f"{self.root}/mb={mb}") \
+            .parquet(f"{self.root}/mb={mb}")
+
     def _entries(self, spark: SparkSession, schema: str,
                  before: int | None) -> tuple[DataFrame | None, int]:
         names = [n for n in fs.list_children(spark, self.root) if n.startswith("mb=")]
