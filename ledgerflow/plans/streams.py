@@ -166,7 +166,8 @@ def exactly_once_log_count(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "exactly_once_log_count")
     jobs.run_available(jobs.exactly_once_log_stream(_stream(spark, base, "txn_log"),
                                                     work, f"{work}/checkpoint"))
-    ledger = KeyedLedger(f"{work}/ledger", ["batch_id"]).current(spark, "batch_id bigint, cnt bigint")
+    ledger = KeyedLedger(f"{work}/ledger", ["batch_id"]).current(
+        spark, f"batch_id bigint, cnt bigint, {jobs.MSG_BUCKET} bigint").select("batch_id", "cnt")
     return running_batch_totals(ledger)
 
 

@@ -24,6 +24,8 @@ from ledgerflow.sources.text_folder import file_words, skip_reason
 from ledgerflow.streaming.sinks import KeyedLedger, SnapshotPublisher, append_sink
 
 COUNTS_SCHEMA = "word string, cnt bigint"
+# Partition column of stored messages and ledger entries (a time or batch bucket).
+MSG_BUCKET = "_lf_tb"
 
 
 def run_available(writer: DataStreamWriter, timeout_s: float = 900) -> StreamingQuery:
@@ -190,7 +192,8 @@ def consume_once_stream(drops: DataFrame, read_root: str, checkpoint: str,
 
 
 def exactly_once_log_stream(log: DataFrame, root: str, checkpoint: str,
-                            take: int = 3, shares: int = 5) -> DataStreamWriter:
+                            take: int = 3, shares: int = 5,
+                            batches_per_bucket: int = 1024) -> DataStreamWriter:
     """Counts a partitioned log in transactional batches and commits each once.
 
     Rows of each partition arrive in offset order. Per micro-batch, a row's
@@ -200,6 +203,8 @@ def exactly_once_log_stream(log: DataFrame, root: str, checkpoint: str,
     are combined per batch and added to the batch's committed entry in the
     ``ledger``. Both ledgers are upsert tables keyed by micro-batch folders, so
     replaying a micro-batch rewrites exactly the entries it wrote before.
+    Ledger entries are stored by bucket of ``batch_id``, and a micro-batch
+    reads back only the buckets its batches fall in.
     """
     progress = KeyedLedger(f"{root}/progress", ["log_part"])
     ledger = KeyedLedger(f"{root}/ledger", ["batch_id"])
@@ -214,12 +219,21 @@ def exactly_once_log_stream(log: DataFrame, root: str, checkpoint: str,
                                 / F.lit(take)).cast("bigint"))
         partials = ranked.groupBy("batch_id", F.pmod("log_offset", F.lit(shares)).alias("shard")) \
             .agg(F.count(F.lit(1)).alias("cnt"))
-        delta = partials.groupBy("batch_id").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        committed = ledger.current(spark, "batch_id bigint, cnt bigint", before=mb)
-        entries = delta.join(committed.withColumnRenamed("cnt", "_lf_old"), "batch_id", "left") \
-            .select("batch_id", (F.col("cnt") + F.coalesce("_lf_old", F.lit(0))).cast("bigint")
-                    .alias("cnt"))
-        ledger.write(entries, mb)
+        delta = partials.groupBy("batch_id").agg(F.sum("cnt").cast("bigint").alias("cnt")) \
+            .withColumn(MSG_BUCKET, F.floor(F.col("batch_id") / F.lit(batches_per_bucket))
+                        .cast("bigint")).checkpoint(eager=True)
+        span = delta.agg(F.min(MSG_BUCKET), F.max(MSG_BUCKET)).collect()[0]
+        if span[0] is None:
+            ledger.write(delta, mb, partition_by=[MSG_BUCKET])
+        else:
+            committed = ledger.current(spark, f"batch_id bigint, cnt bigint, {MSG_BUCKET} bigint",
+                                       before=mb,
+                                       where=F.col(MSG_BUCKET).between(F.lit(span[0]), F.lit(span[1])))
+            entries = delta.join(committed.select("batch_id", F.col("cnt").alias("_lf_old")),
+                                 "batch_id", "left") \
+                .select("batch_id", (F.col("cnt") + F.coalesce("_lf_old", F.lit(0))).cast("bigint")
+                        .alias("cnt"), MSG_BUCKET)
+            ledger.write(entries, mb, partition_by=[MSG_BUCKET])
         moved = batch.groupBy("log_part").agg(F.count(F.lit(1)).alias("_lf_n")) \
             .join(before, "log_part", "left") \
             .select("log_part", (F.col("_lf_n") + F.coalesce("n_rows", F.lit(0))).cast("bigint")
@@ -251,8 +265,6 @@ def _message_state(ticks: DataFrame) -> DataFrame:
         F.min("delivered_at").alias("first_delivered_at"),
         (F.max("attempt").cast("bigint") + F.lit(1)).alias("attempts"))
 
-
-MSG_BUCKET = "_lf_tb"
 MSG_STORE_SCHEMA = ("msg_id bigint, source_id bigint, seq bigint, num bigint, channel string, "
                     "batch_id bigint, emitted_at timestamp, first_delivered_at timestamp, "
                     f"attempts bigint, {MSG_BUCKET} bigint")

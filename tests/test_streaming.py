@@ -113,12 +113,14 @@ def test_exactly_once_log_count_after_replay(spark, scratch):
 
     def run():
         stream = stream_table(spark, base, "txn_log", max_files_per_trigger=1)
-        jobs.run_available(jobs.exactly_once_log_stream(stream, work, f"{work}/chk"))
+        jobs.run_available(jobs.exactly_once_log_stream(stream, work, f"{work}/chk",
+                                                        batches_per_bucket=2))
 
     run()
     _drop_last_commit(f"{work}/chk")
     run()
-    ledger = KeyedLedger(f"{work}/ledger", ["batch_id"]).current(spark, "batch_id bigint, cnt bigint")
+    ledger = KeyedLedger(f"{work}/ledger", ["batch_id"]).current(
+        spark, f"batch_id bigint, cnt bigint, {jobs.MSG_BUCKET} bigint")
     assert {r.batch_id: r.cnt for r in ledger.collect()} == {0: 9, 1: 7, 2: 3}
 
 
