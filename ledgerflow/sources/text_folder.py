@@ -80,8 +80,8 @@ def file_words(files: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFr
 
 
 def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Batch read of every ``*.txt`` under ``root``: one row per file with
-    ``path`` (relative to nothing; the full URI) and ``body``."""
+    """Batch read of every ``*.txt`` under ``root``: one row per file with its
+    full ``path`` (URI), ``modified_at`` and ``body``."""
     return (spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", TEXT_GLOB).option("wholetext", "true")
             .text(root)
