@@ -13,6 +13,8 @@ from ledgerflow.operators.running import running_total
 from ledgerflow.operators.sharding import fan_out_all, shard_balanced, shard_by_key
 from ledgerflow.operators.validate import ack_outcomes
 from ledgerflow.sources.batching import cyclic_batches, fixed_size_batches, partition_batches
+from ledgerflow.sources.counters import counter_sequence, counter_stream, keyed_counter
+from ledgerflow.streaming.jobs import run_available
 
 FIVE_SENTENCES = [
     "the cow jumped over the moon",
@@ -127,3 +129,18 @@ def test_greeting_and_maps(spark):
     m = spark.createDataFrame([({"the": 3},)], "m map<string,bigint>")
     row = m.select(map_get_default("m", "the").alias("a"), map_get_default("m", "cat").alias("b")).collect()[0]
     assert (row.a, row.b) == (3, 0)
+
+
+def test_counter_sources(spark, scratch):
+    got = [r.total for r in running_total(counter_sequence(spark, 5, 3), "num", ["seq"])
+           .orderBy("seq").collect()]
+    assert got == [0, 1, 3, 6, 10]
+    flags = {r.num: r.flag for r in keyed_counter(spark, 4).collect()}
+    assert flags == {0: 0, 1: 1, 2: 0, 3: 1}
+    out, chk = f"{scratch}/counter", f"{scratch}/counter_chk"
+    for _ in range(2):
+        writer = (counter_stream(spark, rows_per_batch=7).writeStream.format("parquet")
+                  .option("path", out).option("checkpointLocation", chk))
+        run_available(writer)
+    nums = sorted(r.num for r in spark.read.parquet(out).collect())
+    assert nums == list(range(len(nums))) and len(nums) >= 7
