@@ -25,10 +25,13 @@ from ledgerflow.streaming import fs
 SUCCESS = "_SUCCESS"
 
 
-def append_sink(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Append rows to a parquet table as they arrive."""
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", path).option("checkpointLocation", checkpoint))
+def append_sink(df: DataFrame, path: str | None, checkpoint: str,
+                fmt: str = "parquet") -> DataStreamWriter:
+    """Append rows to a table as they arrive (``fmt="console"`` prints them
+    instead, for watching a job; then ``path`` is not used)."""
+    writer = (df.writeStream.format(fmt).outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return writer.option("path", path) if path and fmt != "console" else writer
 
 
 def consume(df: DataFrame) -> None:
