@@ -11,6 +11,8 @@ import random
 import pandas as pd
 import pytest
 
+from ledgerflow.functions.text import explode_words
+from ledgerflow.operators.aggregate import word_count
 from ledgerflow.operators.running import previous_value, rank0, running_agg, running_total
 
 
@@ -91,3 +93,16 @@ def test_no_single_partition_window_on_rows(spark):
     # The row-level window is partitioned by the bucket; only the small bucket
     # table is ever windowed without keys.
     assert "_lf_bucket" in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rows = _rows(800, seed=21)
+    results = []
+    for parts in (1, 13):
+        df = spark.createDataFrame(rows, SCHEMA).repartition(parts)
+        totals = {r.id: r.total for r in running_total(df, "v", ["t", "id"], ["k"]).collect()}
+        words = explode_words(df.selectExpr("id", "concat_ws(' ', k, k, cast(v % 7 as string)) AS s"),
+                              "s", " ", keep=["id"])
+        counts = {r.word: r.cnt for r in word_count(words).collect()}
+        results.append((totals, counts))
+    assert results[0] == results[1]
