@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language, mixing, near_duplicates, packing, quality_rules, shards, toxicity, urls
+from ledgerflow.llm import language, language_model, mixing, near_duplicates, packing, quality_rules, shards, toxicity, urls
 from ledgerflow.llm.tables import stored
 from ledgerflow.session import new_work_dir
 
@@ -94,3 +94,10 @@ def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.document_classes(documents(spark, table_dir))
+
+
+def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The log10 probability of every document under a unigram and a mixing model; a tenth is held out from learning."""
+    docs = documents(spark, table_dir)
+    rows = docs.select("doc_id", held_out(10, 0).alias("held_out"), "text")
+    return language_model.score_texts(rows, docs.where(~held_out(10, 0)).select("text"))

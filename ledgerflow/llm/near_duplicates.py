@@ -8,9 +8,11 @@ a component keeps the earliest point of all processes. Texts that agree in one
 band of components meet in a bucket, and pairs are verified by exact overlap.
 
 Work stays near linear in the size of a bucket. Equal texts count once. All
-texts of a bucket are first compared with one of them. Linked texts form
-classes, and only texts of a bucket that are still in different classes are
-then compared with each other, so no link that joins two classes is lost.
+texts of a bucket are first compared with its hub, the one that meets most
+others in all its buckets; among edited copies this is the original. Linked
+texts form classes, and only texts of a bucket that are still in different
+classes are then compared with each other, so no link that joins two classes
+is lost.
 
 Two different texts share a key with a chance of 2**-64 per pair.
 """
@@ -31,6 +33,8 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: At the similarity of 0.8, a pair shares none of the bands with a chance of 3 in 100,000.
 BANDS, BAND_ROWS = 26, 5
+#: Components in the sketches that tell unlike texts of a bucket apart: four bits of each, 16 to a long.
+SKETCHED = 1024
 
 
 def weighted(shingles: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,15 +84,45 @@ def band_keys() -> Callable[..., Column]:
                 shingles, row = hasher.shingles(*text_bytes(part), SHINGLE_WORDS)
                 _, distinct, rows, counts = weighted(shingles, row)
                 points = signatures(distinct, rows, counts, len(part), BANDS * BAND_ROWS)
-                bits = points.view(np.uint64).reshape(len(part), BANDS, BAND_ROWS)
-                bands.append(mix((mix(bits) * powers).sum(2) + np.arange(BANDS, dtype=np.uint64)))
+                bits = mix(points.view(np.uint64))
+                bands.append(mix((bits.reshape(-1, BANDS, BAND_ROWS) * powers).sum(2) + np.arange(BANDS, dtype=np.uint64)))
                 sizes.append(np.bincount(row, minlength=len(part)))
-            flat = np.concatenate(bands).view(np.int64).ravel()
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * BANDS, pa.int32()), pa.array(flat))
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), lists], ["n", "bands"])
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), long_lists(bands)], ["n", "bands"])
     return F.arrow_udf(keys, "n long, bands array<long>")
 
 
+def long_lists(parts: list[np.ndarray]) -> pa.Array:
+    """The rows of unsigned matrices as lists of longs."""
+    flat = pa.array(np.concatenate(parts).view(np.int64).ravel())
+    return pa.FixedSizeListArray.from_arrays(flat, parts[0].shape[1]).cast(pa.list_(pa.int64()))
+
+
+def sketch() -> Callable[..., Column]:
+    """A function of a text column that gives a few bits of many signature components."""
+    def sketches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hasher = WordHasher()
+        for column in columns:
+            out = [np.zeros((0, SKETCHED // 16), np.uint64)]
+            for part in slices_by_bytes(column, 1 << 18):
+                _, distinct, rows, counts = weighted(*hasher.shingles(*text_bytes(part), SHINGLE_WORDS))
+                bits = mix(signatures(distinct, rows, counts, len(part), SKETCHED).view(np.uint64)) & np.uint64(15)
+                out.append((bits.reshape(len(part), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(2))
+            yield long_lists(out)
+    return F.arrow_udf(sketches, "array<long>")
+
+
+def may_overlap(a: str, b: str, threshold: float, components: int) -> Column:
+    """Whether the first ``components`` of two sketches agree as often as in texts of similarity
+    ``threshold``, less four standard deviations."""
+    def differing(i: int) -> Column:
+        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x1111111111111111)))
+    agree = threshold + (1 - threshold) / 16
+    most = components * (1 - agree) + 4 * (components * agree * (1 - agree)) ** 0.5
+    return sum((differing(i) for i in range(1, components // 16)), differing(0)) <= most
+
+
 def overlap() -> Callable[..., Column]:
     """A function of two text columns that gives the weighted Jaccard similarity of their shingles."""
     def similarity(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -143,20 +177,26 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     rows = stored(keyed.select("doc_id", "node", band_keys()("text").alias("of")))
     distinct = rows.where("node is not null").groupBy("node").agg(F.first("of").alias("of"))
     bands = distinct.select("node", "of.n", F.explode("of.bands").alias("band"))
-    buckets = (bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-               .where("first <> last").select("band", "first"))
+    buckets = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(bands.join(buckets, "band"))
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    hubs = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    members = stored(members.join(hubs, "band").select("band", "node", "n", "hub"))
     texts = stored(keyed.where("node is not null").select("node", "text")
                    .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
-    pairs = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(linked(pairs, texts, threshold))
     roots = classes(links)
 
     apart = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = stored(apart.where("node <> first").join(mixed.select("band"), "band", "left_semi"))
-    x, y = (apart.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root")]) for s in "ab")
+    apart = apart.where("node <> hub").join(mixed.select("band"), "band", "left_semi")
+    sketches = texts.join(apart.select("node").distinct(), "node", "left_semi").select("node", sketch()("text").alias("sketch"))
+    apart = stored(apart.join(sketches, "node"))
+    x, y = (apart.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root", "sketch")]) for s in "ab")
     close = (F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")) & (F.col("root_a") < F.col("root_b"))
+    close = close & may_overlap("sketch_a", "sketch_b", threshold, 128)
+    close = close & may_overlap("sketch_a", "sketch_b", threshold, SKETCHED)
     pairs = x.join(y, "band").where(close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     more = stored(linked(pairs, texts, threshold))
     if not more.isEmpty():
