@@ -114,13 +114,15 @@ def sketch() -> Callable[..., Column]:
 def may_overlap(a: str, b: str, threshold: float, components: int) -> Column:
     """Whether the first ``components`` of two sketches agree as often as in texts of similarity
     ``threshold``, less four standard deviations."""
-    def differing(i: int) -> Column:
-        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+    def differing(x: Column, y: Column) -> Column:
+        x = x.bitwiseXOR(y)
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
         return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x1111111111111111)))
+    longs = F.lit(components // 16)
+    unlike = F.aggregate(F.zip_with(F.slice(a, 1, longs), F.slice(b, 1, longs), differing), F.lit(0), lambda n, x: n + x)
     agree = threshold + (1 - threshold) / 16
     most = components * (1 - agree) + 4 * (components * agree * (1 - agree)) ** 0.5
-    return sum((differing(i) for i in range(1, components // 16)), differing(0)) <= most
+    return unlike <= most
 
 
 def overlap() -> Callable[..., Column]:

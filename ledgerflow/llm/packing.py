@@ -26,7 +26,7 @@ from ledgerflow.llm.tables import sum_before
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def token_pieces(tokenizer_file: str, sequence: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> Callable[..., Column]:
