@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpoint_root
+
 # Log2 of the number of sketch buckets: 2^16 buckets give about 0.4% relative
 # standard error, so a 2% bound holds at five standard deviations.
 DISTINCT_LG_K = 16
@@ -69,6 +71,9 @@ def heavy_hitters(words: DataFrame, col: str = "word", support: float = 0.005,
     """
     summaries = words.select(F.col(col).alias("word")).where(F.col("word").isNotNull()) \
         .mapInPandas(_misra_gries("word", k), SUMMARY_SCHEMA)
+    # Counters and their error terms must come from one run: row order may differ in another.
+    checkpoint_root(words.sparkSession)
+    summaries = summaries.checkpoint()
     totals = summaries.where(F.col("meta")).agg(
         F.sum("dec").alias("_lf_dec"), F.sum("n").alias("_lf_n"))
     merged = summaries.where(~F.col("meta")).groupBy("word").agg(F.sum("cnt").alias("_lf_c"))

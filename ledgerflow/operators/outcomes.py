@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.messages import distinct_deliveries
-from ledgerflow.operators.validate import broadcast_if_small
 
 
 def acking_deliveries(ticks: DataFrame, channels: DataFrame) -> DataFrame:
     """Distinct ``(msg_id, attempt)`` of channels with acking on, with ``n_tasks``."""
-    acking = broadcast_if_small(channels.where(F.col("acking")).select("channel", "n_tasks"))
+    acking = channels.where(F.col("acking")).select("channel", "n_tasks")
     return distinct_deliveries(ticks).join(acking, on="channel", how="inner")
 
 

@@ -13,23 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.scalar import in_range
 
-# Largest settings table that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    Counting stops after ``max_rows + 1`` rows, so the check itself is cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def with_channel_settings(messages: DataFrame, channels: DataFrame,
                           cols: tuple[str, ...] = ("grouping", "n_tasks", "acking")) -> DataFrame:
     """Left-joins each row's channel settings on the exact channel string."""
-    settings = broadcast_if_small(channels.select("channel", *cols))
+    settings = channels.select("channel", *cols)
     return messages.join(settings, on="channel", how="left")
 
 
@@ -46,7 +34,7 @@ def quarantine_ticks(ticks: DataFrame, channels: DataFrame) -> tuple[DataFrame,
     keep all input columns plus ``reason``.
     """
     cols = ticks.columns
-    known = broadcast_if_small(channels.select("channel").distinct()
+    known = (channels.select("channel").distinct()
                                .withColumn("_lf_known", F.lit(True)))
     checked = ticks.join(known, on="channel", how="left").select(*cols, "_lf_known")
     reason = (F.when(F.col("num").isNull(), "null_num")

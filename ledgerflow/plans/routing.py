@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.outcomes import delivery_outcomes, outcome_summary
 from ledgerflow.operators.running import running_count, running_total
 from ledgerflow.operators.sharding import fan_out_all, shard_balanced, shard_by_key
-from ledgerflow.operators.validate import broadcast_if_small
 from ledgerflow.plans import inputs
 from ledgerflow.sources.tables import read_table
 
@@ -48,7 +47,7 @@ def channel_routing(spark: SparkSession, base: str) -> DataFrame:
     consumer chosen by a hash of the value, so equal values meet.
     """
     msgs = inputs.messages(spark, base).select("msg_id", "channel", "num")
-    settings = broadcast_if_small(inputs.channels(spark, base).select("channel", "grouping", "n_tasks"))
+    settings = inputs.channels(spark, base).select("channel", "grouping", "n_tasks")
     routed = msgs.join(settings, on="channel", how="inner")
     n = F.col("n_tasks").cast("bigint")
     consumer = (F.when(F.col("grouping") == "global", F.lit(0).cast("bigint"))

@@ -21,46 +21,36 @@ from ledgerflow.plans.requests import asof_answers
 from ledgerflow.plans.ticks import batch_running_totals
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.requests import HELLO_FN, WORDS_FN, requests_for
-from ledgerflow.sources.tables import SCHEMAS, stream_table, table_path
-from ledgerflow.streaming import fs, jobs
+from ledgerflow.sources.tables import SCHEMAS, stream_table
+from ledgerflow.streaming import jobs
 from ledgerflow.streaming.sinks import KeyedLedger, SnapshotPublisher
 
 
-def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return stream_table(spark, base, name, max_files_per_trigger=1)
-
-
-def _run(spark: SparkSession, base: str, writer, *tables: str) -> None:
-    """Drains ``writer``, sized by the bytes of the input ``tables``."""
-    size = sum(fs.size_bytes(spark, table_path(base, t)) for t in tables)
-    jobs.run_available(writer, spark=spark, partitions=jobs.state_partitions(spark, size))
-
-
 def tick_message_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One row per message, kept as streaming state across micro-batches."""
     work = new_work_dir(spark, "tick_message_dedup")
-    writer = jobs.message_dedup_stream(_stream(spark, base, "tick_stream"), f"{work}/messages",
+    writer = jobs.message_dedup_stream(stream_table(spark, base, "tick_stream"), f"{work}/messages",
                                        f"{work}/checkpoint")
-    _run(spark, base, writer, "tick_stream")
+    jobs.run_available(writer)
     return KeyedLedger(f"{work}/messages", ["msg_id"]).current(spark, jobs.MESSAGE_DEDUP_SCHEMA)
 
 
 def sentence_delivery_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One row per sentence id with its deliveries, kept as streaming state."""
     work = new_work_dir(spark, "sentence_delivery_dedup")
-    writer = jobs.sentence_dedup_stream(_stream(spark, base, "sentence_feed"),
+    writer = jobs.sentence_dedup_stream(stream_table(spark, base, "sentence_feed"),
                                         f"{work}/sentences", f"{work}/checkpoint")
-    _run(spark, base, writer, "sentence_feed")
+    jobs.run_available(writer)
     return KeyedLedger(f"{work}/sentences", ["sentence_id"]).current(spark, jobs.SENTENCE_DEDUP_SCHEMA)
 
 
 def word_request_intake(spark: SparkSession, base: str) -> DataFrame:
     """Calls to ``words`` appended to the service's intake table, each once."""
     work = new_work_dir(spark, "word_request_intake")
-    taken = requests_for(_stream(spark, base, "word_requests"), WORDS_FN) \
+    taken = requests_for(stream_table(spark, base, "word_requests"), WORDS_FN) \
         .select("request_id", "args", "requested_at")
     writer = jobs.intake(taken, f"{work}/intake", f"{work}/checkpoint")
-    _run(spark, base, writer, "word_requests")
+    jobs.run_available(writer)
     return spark.read.schema("request_id bigint, args string, requested_at timestamp") \
         .parquet(f"{work}/intake")
 
@@ -68,28 +58,28 @@ def word_request_intake(spark: SparkSession, base: str) -> DataFrame:
 def hello_responses(spark: SparkSession, base: str) -> DataFrame:
     """Answers every ``hello`` call once, keyed by request id."""
     work = new_work_dir(spark, "hello_responses")
-    answers = requests_for(_stream(spark, base, "word_requests"), HELLO_FN) \
+    answers = requests_for(stream_table(spark, base, "word_requests"), HELLO_FN) \
         .select("request_id", concat_prefix("args").alias("response"))
     writer = jobs.intake(answers, f"{work}/responses", f"{work}/checkpoint")
-    _run(spark, base, writer, "word_requests")
+    jobs.run_available(writer)
     return spark.read.schema("request_id bigint, response string").parquet(f"{work}/responses")
 
 
 def even_ticks_append(spark: SparkSession, base: str) -> DataFrame:
     """Messages with an even value, appended as they arrive, each once."""
     work = new_work_dir(spark, "even_ticks_append")
-    writer = jobs.even_messages_stream(_stream(spark, base, "tick_stream"), f"{work}/even",
+    writer = jobs.even_messages_stream(stream_table(spark, base, "tick_stream"), f"{work}/even",
                                        f"{work}/checkpoint")
-    _run(spark, base, writer, "tick_stream")
+    jobs.run_available(writer)
     return spark.read.schema("msg_id bigint, num bigint").parquet(f"{work}/even")
 
 
 def files_read_once(spark: SparkSession, base: str) -> DataFrame:
     """The file writes a consume-once folder reader takes, tracked in a ledger."""
     work = new_work_dir(spark, "files_read_once")
-    writer = jobs.consume_once_stream(_stream(spark, base, "text_drops"), f"{work}/read",
+    writer = jobs.consume_once_stream(stream_table(spark, base, "text_drops"), f"{work}/read",
                                       f"{work}/checkpoint")
-    _run(spark, base, writer, "text_drops")
+    jobs.run_available(writer)
     return KeyedLedger(f"{work}/read", ["path"]).current(spark, jobs.READ_FILES_SCHEMA)
 
 
@@ -97,18 +87,18 @@ def folder_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Word counts of the files read once from the folder, published as
     complete snapshots; returns the newest one."""
     work = new_work_dir(spark, "folder_word_count")
-    writer = jobs.consume_once_stream(_stream(spark, base, "text_drops"), f"{work}/read",
+    writer = jobs.consume_once_stream(stream_table(spark, base, "text_drops"), f"{work}/read",
                                       f"{work}/checkpoint", counts_root=f"{work}/counts")
-    _run(spark, base, writer, "text_drops")
+    jobs.run_available(writer)
     return SnapshotPublisher(f"{work}/counts").read_latest(spark, jobs.COUNTS_SCHEMA)
 
 
 def snapshot_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Newest complete snapshot of the running sentence-feed word counts."""
     work = new_work_dir(spark, "snapshot_word_counts")
-    writer = jobs.word_count_snapshots(_stream(spark, base, "sentence_feed"), f"{work}/counts",
+    writer = jobs.word_count_snapshots(stream_table(spark, base, "sentence_feed"), f"{work}/counts",
                                        f"{work}/checkpoint")
-    _run(spark, base, writer, "sentence_feed")
+    jobs.run_available(writer)
     return SnapshotPublisher(f"{work}/counts").read_latest(spark, jobs.COUNTS_SCHEMA)
 
 
@@ -116,13 +106,13 @@ def queryable_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Ingests the sentence feed into published counts, then answers each
     ``words`` call against the newest complete snapshot."""
     work = new_work_dir(spark, "queryable_word_count")
-    writer = jobs.word_count_snapshots(_stream(spark, base, "sentence_feed"), f"{work}/counts",
+    writer = jobs.word_count_snapshots(stream_table(spark, base, "sentence_feed"), f"{work}/counts",
                                        f"{work}/ingest_checkpoint")
-    _run(spark, base, writer, "sentence_feed", "word_requests")
-    reqs = requests_for(_stream(spark, base, "word_requests"), WORDS_FN)
+    jobs.run_available(writer)
+    reqs = requests_for(stream_table(spark, base, "word_requests"), WORDS_FN)
     writer = jobs.request_answers_stream(reqs, f"{work}/counts", f"{work}/answers",
                                          f"{work}/answer_checkpoint")
-    _run(spark, base, writer, "sentence_feed", "word_requests")
+    jobs.run_available(writer)
     return KeyedLedger(f"{work}/answers", ["request_id"]) \
         .current(spark, jobs.ANSWERS_SCHEMA).select("request_id", "total")
 
@@ -130,30 +120,32 @@ def queryable_word_count(spark: SparkSession, base: str) -> DataFrame:
 def live_request_answers(spark: SparkSession, base: str) -> DataFrame:
     """Answers ``words`` calls while the sentence ingest is still running.
 
-    The ingest and the answering queries run at the same time; every request
-    micro-batch reads the newest snapshot complete at that moment and records
-    its version beside the answer (-1 when no snapshot existed yet).
+    Answering starts with the first complete snapshot of the counts. Every
+    request micro-batch reads the newest snapshot complete at that moment and
+    records its version beside the answer (-1 if there are no sentences at all).
     Columns: request_id, total, snapshot_version.
     """
     work = new_work_dir(spark, "live_request_answers")
     ingest = jobs.word_count_snapshots(
         stream_table(spark, base, "sentence_feed"), f"{work}/counts", f"{work}/ingest_checkpoint")
-    reqs = requests_for(_stream(spark, base, "word_requests"), WORDS_FN)
+    reqs = requests_for(stream_table(spark, base, "word_requests"), WORDS_FN)
     answer = jobs.request_answers_stream(reqs, f"{work}/counts", f"{work}/answers",
                                          f"{work}/answer_checkpoint")
     errors: list[BaseException] = []
 
-    def run(writer):
+    def run_ingest() -> None:
         try:
-            _run(spark, base, writer, "sentence_feed", "word_requests")
+            jobs.run_available(ingest)
         except BaseException as exc:  # reported after both finish
             errors.append(exc)
 
-    threads = [threading.Thread(target=run, args=(w,)) for w in (ingest, answer)]
-    for t in threads:
-        t.start()
-    for t in threads:
-        t.join()
+    ingesting = threading.Thread(target=run_ingest)
+    ingesting.start()
+    counts = SnapshotPublisher(f"{work}/counts")
+    while ingesting.is_alive() and counts.latest(spark) is None:
+        ingesting.join(0.5)
+    jobs.run_available(answer)
+    ingesting.join()
     if errors:
         raise errors[0]
     return KeyedLedger(f"{work}/answers", ["request_id"]).current(spark, jobs.ANSWERS_SCHEMA)
@@ -163,12 +155,12 @@ def requests_asof_counts(spark: SparkSession, base: str) -> DataFrame:
     """Ingests sentences and calls as two streams, then answers every ``words``
     call from the counts as they stood at its time."""
     work = new_work_dir(spark, "requests_asof_counts")
-    sents = _stream(spark, base, "sentence_feed").dropDuplicates(["sentence_id"])
+    sents = stream_table(spark, base, "sentence_feed").dropDuplicates(["sentence_id"])
     writer = jobs.intake(sents, f"{work}/sentences", f"{work}/sentence_checkpoint")
-    _run(spark, base, writer, "sentence_feed", "word_requests")
-    reqs = requests_for(_stream(spark, base, "word_requests"), WORDS_FN)
+    jobs.run_available(writer)
+    reqs = requests_for(stream_table(spark, base, "word_requests"), WORDS_FN)
     writer = jobs.intake(reqs, f"{work}/requests", f"{work}/request_checkpoint")
-    _run(spark, base, writer, "sentence_feed", "word_requests")
+    jobs.run_available(writer)
     sentences = spark.read.schema(SCHEMAS["sentence_feed"]).parquet(f"{work}/sentences") \
         .dropDuplicates(["sentence_id"])
     words = explode_words(sentences.select("sentence_id", "emitted_at", "sentence"), "sentence",
@@ -181,9 +173,9 @@ def exactly_once_log_count(spark: SparkSession, base: str) -> DataFrame:
     """Commits each transactional batch of the log once; returns the committed
     ledger read back with the running total after each batch."""
     work = new_work_dir(spark, "exactly_once_log_count")
-    writer = jobs.exactly_once_log_stream(_stream(spark, base, "txn_log"), work,
+    writer = jobs.exactly_once_log_stream(stream_table(spark, base, "txn_log"), work,
                                           f"{work}/checkpoint")
-    _run(spark, base, writer, "txn_log")
+    jobs.run_available(writer)
     ledger = KeyedLedger(f"{work}/ledger", ["batch_id"]).current(
         spark, f"batch_id bigint, cnt bigint, {jobs.MSG_BUCKET} bigint").select("batch_id", "cnt")
     return running_batch_totals(ledger)
@@ -191,9 +183,9 @@ def exactly_once_log_count(spark: SparkSession, base: str) -> DataFrame:
 
 def _running(spark: SparkSession, base: str, job: str, order, keys=()) -> DataFrame:
     work = new_work_dir(spark, job)
-    writer = jobs.running_total_stream(_stream(spark, base, "tick_stream"), work,
+    writer = jobs.running_total_stream(stream_table(spark, base, "tick_stream"), work,
                                        f"{work}/checkpoint", order, keys)
-    _run(spark, base, writer, "tick_stream")
+    jobs.run_available(writer)
     return KeyedLedger(f"{work}/totals", ["msg_id"]).current(spark, jobs.TOTALS_SCHEMA)
 
 
@@ -217,9 +209,9 @@ def arrival_running_total(spark: SparkSession, base: str) -> DataFrame:
 
 def _source_batches(spark: SparkSession, base: str, job: str) -> DataFrame:
     work = new_work_dir(spark, job)
-    writer = jobs.source_batch_ledger_stream(_stream(spark, base, "tick_stream"), work,
+    writer = jobs.source_batch_ledger_stream(stream_table(spark, base, "tick_stream"), work,
                                              f"{work}/checkpoint")
-    _run(spark, base, writer, "tick_stream")
+    jobs.run_available(writer)
     return KeyedLedger(f"{work}/batches", ["source_id", "batch_id"]) \
         .current(spark, jobs.SOURCE_BATCH_SCHEMA)
 

@@ -110,7 +110,7 @@ def tick_quarantine(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_dir(spark, "tick_quarantine")
     quarantined.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
     clean.write.mode("overwrite").parquet(f"{out}/clean")
-    back = spark.read.parquet(f"{out}/quarantine")
+    back = spark.read.schema(quarantined.schema).parquet(f"{out}/quarantine")
     return back.select(*inputs.ticks(spark, base).columns, "reason")
 
 
@@ -153,9 +153,10 @@ def range_ack_validation(spark: SparkSession, base: str) -> DataFrame:
     marked = ack_outcomes(msgs)
     out = new_work_dir(spark, "range_ack_validation")
     marked.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/outcomes")
-    spark.read.parquet(f"{out}/outcomes").where(F.col("outcome") == "fail") \
+    written = spark.read.schema(marked.schema).parquet(f"{out}/outcomes")
+    written.where(F.col("outcome") == "fail") \
         .select("msg_id", "num").write.mode("overwrite").parquet(f"{out}/dead_letter")
-    return spark.read.parquet(f"{out}/outcomes").select("msg_id", "num", "outcome")
+    return written.select("msg_id", "num", "outcome")
 
 
 RANGE_ACK_VALIDATION_SQL = """

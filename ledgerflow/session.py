@@ -8,15 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "ledgerflow",
+def build_session(master: str | None = None, app: str = "ledgerflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC time.
 
-    On a cluster, leave ``master`` to spark-submit and size
+    On a cluster, leave ``master`` out, so that spark-submit sets it, and size
     ``shuffle_partitions`` to the data (about 128 MB per shuffle partition).
     """
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", app: str = "ledgerflow",
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if master:
+        builder = builder.master(master)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

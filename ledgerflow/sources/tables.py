@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from ledgerflow.streaming import fs
 
+#: A file age that no file reaches: by default Spark skips files much older than the newest one read.
+ANY_AGE = "365000d"
+
 TICK_STREAM = T.StructType([
     T.StructField("msg_id", T.LongType()),
     T.StructField("source_id", T.LongType()),
@@ -97,9 +100,11 @@ def stream_table(spark: SparkSession, base: str, name: str,
 
     A table stored as a folder is watched for new parquet parts; a table
     stored as one file is read by watching its folder for that name. The
-    query's checkpoint records which parts were read, so each is read once.
+    query's checkpoint records which parts were read, so each is read once,
+    whatever its date. A micro-batch takes all parts that have arrived, unless
+    ``max_files_per_trigger`` is given.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(base, name)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import TAB, explode_lines, explode_words
+from ledgerflow.sources.tables import ANY_AGE
 
 TEXT_SUFFIX = ".txt"
 TEXT_GLOB = "*.txt"
@@ -99,7 +100,7 @@ def stream_text_folder(spark: SparkSession, root: str,
     """
     reader = (spark.readStream.option("recursiveFileLookup", "true")
               .option("pathGlobFilter", TEXT_GLOB).option("wholetext", "true")
-              .option("maxFileAge", "3650d"))
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return (reader.text(root)

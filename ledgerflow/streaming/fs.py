@@ -36,9 +36,3 @@ def delete(spark: SparkSession, path: str) -> None:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
-
-
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes under ``path`` (0 when it does not exist)."""
-    fs, p = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0

@@ -9,10 +9,9 @@ micro-batch, so a crash between write and commit never counts anything twice.
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -29,38 +28,15 @@ COUNTS_SCHEMA = "word string, cnt bigint"
 MSG_BUCKET = "_lf_tb"
 
 
-_START_LOCK = threading.Lock()
-
-
-def state_partitions(spark: SparkSession, input_bytes: int, bytes_per_partition: int = 128 << 20) -> int:
-    """Shuffle and state-store partitions for a new stream over ``input_bytes``:
-    the session's setting, but no more than one per ``bytes_per_partition`` of
-    input (and at least the default parallelism)."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = max(spark.sparkContext.defaultParallelism, -(-input_bytes // bytes_per_partition))
-    return max(1, min(configured, wanted))
-
-
-def run_available(writer: DataStreamWriter, timeout_s: float = 900,
-                  spark: SparkSession | None = None, partitions: int | None = None) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Processes everything that has arrived, then stops; raises on failure.
 
-    With ``partitions``, the query starts with that many shuffle partitions. A
-    stream runs on a copy of the session taken at start, and a stateful query
-    keeps the count in its checkpoint, so the caller's session is left as it
-    was; the count matters only for a query starting a new checkpoint.
+    It takes as long as the backlog needs, unless ``timeout_s`` is given.
     """
-    if partitions and spark is not None:
-        with _START_LOCK:
-            before = spark.conf.get("spark.sql.shuffle.partitions")
-            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-            try:
-                query = writer.trigger(availableNow=True).start()
-            finally:
-                spark.conf.set("spark.sql.shuffle.partitions", before)
-    else:
-        query = writer.trigger(availableNow=True).start()
-    if not query.awaitTermination(timeout_s):
+    query = writer.trigger(availableNow=True).start()
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream did not drain within {timeout_s} s")
     if query.exception() is not None:
