@@ -83,7 +83,7 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     ``labelled`` is read for every condition; store it first. Without bad or
     without good documents there are no rules.
     """
-    fold = F.pmod(F.xxhash64(*map(feature, FEATURES)), F.lit(3)) == 0
+    fold = F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) == 0
     rows = labelled.where("bad is not null").withColumn("_prune", fold)
     cuts = rows.agg(*[F.percentile_approx(feature(f), [i / THRESHOLDS for i in range(THRESHOLDS)], 10_000).alias(f)
                       for f in FEATURES]).first()
