@@ -13,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import jobs, language, mixing, near_duplicates, toxicity
+from ledgerflow.llm.tables import read_texts
 from ledgerflow.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents not judged toxic by what the labels teach."""
-    return toxicity.without_toxic(docs, spark.read.parquet(f"{table_dir}/labels.parquet"))
+    return toxicity.without_toxic(docs, read_texts(spark, f"{table_dir}/labels.parquet"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -52,10 +53,10 @@ STAGES = [
 
 def run(spark: SparkSession, table_dir: str) -> DataFrame:
     """All stages over the documents of a corpus folder."""
-    docs = spark.read.parquet(f"{table_dir}/documents.parquet")
+    docs = read_texts(spark, f"{table_dir}/documents.parquet")
     folder = new_work_dir(spark, "corpus-pipeline")
     for name, stage in STAGES:
         out = f"{folder}/{name.replace(' ', '-')}"
         stage(spark, docs, table_dir).write.parquet(out)
-        docs = spark.read.parquet(out)
+        docs = read_texts(spark, out)
     return docs

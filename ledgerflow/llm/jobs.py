@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import language, language_model, mixing, near_duplicates, packing, quality_rules, shards, toxicity, urls
-from ledgerflow.llm.tables import stored
+from ledgerflow.llm.tables import read_texts, stored
 from ledgerflow.session import new_work_dir
 
 
 def documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/documents.parquet")
+    return read_texts(spark, f"{table_dir}/documents.parquet")
 
 
 def held_out(folds: int, fold: int) -> Column:

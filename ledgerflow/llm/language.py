@@ -136,7 +136,7 @@ def identifier(model: LanguageModel) -> Callable[..., Column]:
     return F.arrow_udf(identify, "lang string, score double")
 
 
-def in_known_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def in_known_languages(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages of the ``lang`` column,
     with a score of ``least`` or more."""
     return docs.where(identifier(learn(docs))("text")["score"] >= least)

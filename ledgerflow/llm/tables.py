@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.session import checkpoint_root
@@ -11,6 +11,16 @@ from ledgerflow.session import checkpoint_root
 CELLS = 512
 
 
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with whole texts, whose rows go to Python workers a thousand at a time.
+
+    Spark's default of 10,000 can take hundreds of megabytes in every worker.
+    The setting stays on the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark.read.parquet(path)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder; later steps read the copy,
     also after the loss of an executor."""

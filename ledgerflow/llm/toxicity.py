@@ -137,7 +137,7 @@ def scorer(model: ToxicityModel) -> Callable[..., Column]:
                     hits.append((row[hit] << FEATURE_BITS) | feature[hit])
                 hits = np.unique(np.concatenate(hits))
                 sums.append(np.bincount(hits >> FEATURE_BITS, weights[hits & ((1 << FEATURE_BITS) - 1)], len(part)))
-            g = np.concatenate([np.zeros(0), *sums]) + model.bias
+            g = np.concatenate([np.zeros(0), *sums]).astype(float) + model.bias
             yield pa.array(1 / (1 + np.exp(-np.clip(g, -30, 30))))
     return F.arrow_udf(score, "double")
 
