@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -259,16 +259,17 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _message_state(ticks: DataFrame) -> DataFrame:
+def _message_state(ticks: DataFrame, *more: Column) -> DataFrame:
     """Streaming aggregation keeping one merged record per ``msg_id`` in the
     state store; in update mode each micro-batch emits the records of the
-    messages it touched (new ones, replays, copies)."""
+    messages it touched (new ones, replays, copies). ``more`` adds aggregates."""
     return ticks.groupBy("msg_id").agg(
         F.max("source_id").alias("source_id"), F.max("seq").alias("seq"),
         F.max("num").alias("num"), F.max("channel").alias("channel"),
         F.max("batch_id").alias("batch_id"), F.max("emitted_at").alias("emitted_at"),
         F.min("delivered_at").alias("first_delivered_at"),
-        (F.max("attempt").cast("bigint") + F.lit(1)).alias("attempts"))
+        (F.max("attempt").cast("bigint") + F.lit(1)).alias("attempts"), *more)
+
 
 MSG_STORE_SCHEMA = ("msg_id bigint, source_id bigint, seq bigint, num bigint, channel string, "
                     "batch_id bigint, emitted_at timestamp, first_delivered_at timestamp, "
@@ -290,8 +291,12 @@ def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
     buckets' totals) and written to the totals ledger, whose newest entry per
     ``msg_id`` is the answer. The work per micro-batch is bounded by how late
     messages arrive, not by the length of the history.
+
+    A later delivery can move a message to another bucket, such as one with an
+    earlier delivery time. The state keeps the buckets of all deliveries, and a
+    message is marked as gone in those that it is not counted in.
     """
-    msg_store = KeyedLedger(f"{root}/messages", ["msg_id"])
+    msg_store = KeyedLedger(f"{root}/messages", ["msg_id", MSG_BUCKET])
     bucket_totals = KeyedLedger(f"{root}/buckets", [*keys, MSG_BUCKET])
     totals = KeyedLedger(f"{root}/totals", ["msg_id"])
     order = list(order)
@@ -299,25 +304,30 @@ def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
     width = bucket_seconds * 1_000_000
     bucket_schema = ", ".join([f"{k} string" if k == "channel" else f"{k} bigint" for k in keys]
                               + [f"{MSG_BUCKET} bigint", "total bigint"])
+    store_schema = f"{MSG_STORE_SCHEMA}, gone boolean"
+
+    def bucket(column: str) -> Column:
+        return F.floor(F.unix_micros(F.col(column)) / F.lit(width)).cast("bigint")
 
     def step(changed: DataFrame, mb: int) -> None:
         spark = changed.sparkSession
-        changed = changed.withColumn(
-            MSG_BUCKET, F.floor(F.unix_micros(F.col(order[0])) / F.lit(width)).cast("bigint"))
+        here = bucket(order[0])
+        changed = (changed.withColumn(MSG_BUCKET, F.explode(F.array_union(F.array(here), F.col("_lf_buckets"))))
+                   .withColumn("gone", ~F.col(MSG_BUCKET).eqNullSafe(here)).drop("_lf_buckets"))
         msg_store.write(changed, mb, partition_by=[MSG_BUCKET])
-        changed = msg_store.read_mb(spark, MSG_STORE_SCHEMA, mb)
+        changed = msg_store.read_mb(spark, store_schema, mb)
         start = changed.groupBy(*keys).agg(F.min(MSG_BUCKET).alias("_lf_tb0"))
         first = start.agg(F.min("_lf_tb0")).collect()[0][0]
         if first is None:
             return
-        recent = msg_store.current(spark, MSG_STORE_SCHEMA, where=F.col(MSG_BUCKET) >= F.lit(first))
+        recent = msg_store.current(spark, store_schema, where=F.col(MSG_BUCKET) >= F.lit(first))
         scoped = _join_on_keys(recent, start, keys, "inner") if keys else recent.crossJoin(start)
         suffix = scoped.where(F.col(MSG_BUCKET) >= F.col("_lf_tb0"))
         earlier = bucket_totals.current(spark, bucket_schema)
         earlier = _join_on_keys(earlier, start, keys, "inner") if keys else earlier.crossJoin(start)
         carry = earlier.where(F.col(MSG_BUCKET) < F.col("_lf_tb0")).groupBy(*keys) \
             .agg(F.sum("total").alias("_lf_carry"))
-        summed = running_total(suffix.drop("_lf_tb0"), "num", order, keys, out="_lf_in",
+        summed = running_total(suffix.where(~F.col("gone")).drop("_lf_tb0"), "num", order, keys, out="_lf_in",
                                materialize=True)
         # Without keys the carry is one row (a global aggregate always is).
         withc = _join_on_keys(summed, carry, keys, "left") if keys else summed.crossJoin(carry)
@@ -325,9 +335,10 @@ def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
         totals.write(out.select("msg_id", "source_id", "seq", "channel", "num",
                                 "emitted_at", "first_delivered_at", "total"), mb)
         bucket_totals.write(suffix.groupBy(*keys, MSG_BUCKET).agg(
-            F.coalesce(F.sum("num"), F.lit(0)).cast("bigint").alias("total")), mb)
+            F.coalesce(F.sum(F.when(~F.col("gone"), F.col("num"))), F.lit(0)).cast("bigint").alias("total")), mb)
 
-    return (_message_state(ticks).writeStream.outputMode("update")
+    delivered = bucket("delivered_at" if order[0] == "first_delivered_at" else order[0])
+    return (_message_state(ticks, F.collect_set(delivered).alias("_lf_buckets")).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(step))
 
 
