@@ -193,13 +193,16 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     apart = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     apart = apart.where("node <> hub").join(mixed.select("band"), "band", "left_semi")
-    sketches = texts.join(apart.select("node").distinct(), "node", "left_semi").select("node", sketch()("text").alias("sketch"))
+    met = apart.groupBy("node").agg(F.collect_set("band").alias("met"))
+    sketches = texts.join(met, "node").select("node", "met", sketch()("text").alias("sketch"))
     apart = stored(apart.join(sketches, "node"))
-    x, y = (apart.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root", "sketch")]) for s in "ab")
+    x, y = (apart.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root", "met", "sketch")]) for s in "ab")
     close = (F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")) & (F.col("root_a") < F.col("root_b"))
     close = close & may_overlap("sketch_a", "sketch_b", threshold, 128)
+    # Texts that meet in several buckets are a pair in one of them.
+    close = close & (F.col("band") == F.array_min(F.array_intersect("met_a", "met_b")))
     close = close & may_overlap("sketch_a", "sketch_b", threshold, SKETCHED)
-    pairs = x.join(y, "band").where(close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    pairs = x.join(y, "band").where(close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     more = stored(linked(pairs, texts, threshold))
     if not more.isEmpty():
         roots = classes(links.union(more))
