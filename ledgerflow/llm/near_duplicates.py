@@ -33,8 +33,10 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: At the similarity of 0.8, a pair shares none of the bands with a chance of 3 in 100,000.
 BANDS, BAND_ROWS = 26, 5
-#: Components in the sketches that tell unlike texts of a bucket apart: four bits of each, 16 to a long.
-SKETCHED = 1024
+#: Components in the sketches that tell unlike texts of a bucket apart: one bit of each, 64 to a long.
+SKETCHED = 256
+#: Bits of a sketch that shingles flip.
+FLIPPED = 1280
 
 
 def weighted(shingles: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -98,31 +100,42 @@ def long_lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def sketch() -> Callable[..., Column]:
-    """A function of a text column that gives a few bits of many signature components."""
+    """A function of a text column that gives a few hundred bits to compare texts by.
+
+    The first longs have one bit of each of many signature components. In the
+    others every shingle flips one bit, chosen by its hash; the second, third
+    and so on of equal shingles count as different ones.
+    """
     def sketches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for column in columns:
-            out = [np.zeros((0, SKETCHED // 16), np.uint64)]
+            out = [np.zeros((0, (SKETCHED + FLIPPED) // 64), np.uint64)]
             for part in slices_by_bytes(column, 1 << 18):
                 _, distinct, rows, counts = weighted(*hasher.shingles(*text_bytes(part), SHINGLE_WORDS))
-                bits = mix(signatures(distinct, rows, counts, len(part), SKETCHED).view(np.uint64)) & np.uint64(15)
-                out.append((bits.reshape(len(part), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(2))
+                chosen = mix(signatures(distinct, rows, counts, len(part), SKETCHED).view(np.uint64))
+                turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                place = mix(np.repeat(distinct, counts) + turn.astype(np.uint64) * np.uint64(BASE)) % np.uint64(FLIPPED)
+                flips = np.bincount(np.repeat(rows, counts) * FLIPPED + place.astype(np.int64), minlength=len(part) * FLIPPED)
+                bits = np.hstack([chosen, flips.reshape(-1, FLIPPED).astype(np.uint64)]) & np.uint64(1)
+                out.append((bits.reshape(len(part), -1, 64) << np.arange(64, dtype=np.uint64)).sum(2))
             yield long_lists(out)
     return F.arrow_udf(sketches, "array<long>")
 
 
-def may_overlap(a: str, b: str, threshold: float, components: int) -> Column:
-    """Whether the first ``components`` of two sketches agree as often as in texts of similarity
-    ``threshold``, less four standard deviations."""
-    def differing(x: Column, y: Column) -> Column:
-        x = x.bitwiseXOR(y)
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x1111111111111111)))
-    longs = F.lit(components // 16)
-    unlike = F.aggregate(F.zip_with(F.slice(a, 1, longs), F.slice(b, 1, longs), differing), F.lit(0), lambda n, x: n + x)
-    agree = threshold + (1 - threshold) / 16
-    most = components * (1 - agree) + 4 * (components * agree * (1 - agree)) ** 0.5
-    return unlike <= most
+def may_overlap(a: str, b: str, shingles: Column, threshold: float) -> Column:
+    """Whether two sketches can be those of texts of similarity ``threshold`` with ``shingles`` in total.
+
+    Signature bits agree as often as they should, less four standard
+    deviations. Flipped bits never differ in more places than the shingles
+    that only one text has, so these lose no pair; they are sharp for short texts.
+    """
+    def differing(start: int, end: int) -> Column:
+        longs = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(start // 64, end // 64)]
+        return sum(longs[1:], longs[0])
+    unlike = (1 - threshold) / 2
+    most = SKETCHED * unlike + 4 * (SKETCHED * unlike * (1 - unlike)) ** 0.5
+    flips = differing(SKETCHED, SKETCHED + FLIPPED)
+    return (differing(0, SKETCHED) <= most) & (flips <= (1 - threshold) / (1 + threshold) * shingles + 1e-6)
 
 
 def overlap() -> Callable[..., Column]:
@@ -197,8 +210,7 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     apart = stored(apart.join(sketches, "node"))
     x, y = (apart.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root", "sketch")]) for s in "ab")
     close = (F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")) & (F.col("root_a") < F.col("root_b"))
-    close = close & may_overlap("sketch_a", "sketch_b", threshold, 128)
-    close = close & may_overlap("sketch_a", "sketch_b", threshold, SKETCHED)
+    close = close & may_overlap("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"), threshold)
     pairs = x.join(y, "band").where(close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     more = stored(linked(pairs, texts, threshold))
     if not more.isEmpty():

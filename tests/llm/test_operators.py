@@ -10,6 +10,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
     fingerprints, language, language_model, mixing, near_duplicates, packing, quality_rules, shards, toxicity, urls,
@@ -74,6 +75,20 @@ def test_large_group_of_near_copies_is_one_class(spark):
     assert {r["class_id"] for r in found} == {0}
 
 
+def test_sketches_lose_no_pair(spark):
+    rng, rows = random.Random(5), []
+    for i in range(120):
+        a = words(i, 150 if i % 2 else 3000).split()
+        b = [w if rng.random() > i / 800 else "new" for w in a]
+        rows.append((" ".join(a), " ".join(b), len(a) + len(b) - 8))
+    sketch = near_duplicates.sketch()
+    df = stored(spark.createDataFrame(rows, "x string, y string, n long").withColumns({"a": sketch("x"), "b": sketch("y")}))
+    found = df.withColumn("near", near_duplicates.may_overlap("a", "b", F.col("n"), 0.8)).collect()
+    assert all(r["near"] for r in found if overlap(r["x"], r["y"]) >= 0.8)
+    # Short texts are told apart sharply, long ones by signature bits alone: 0.65 less four deviations of their own.
+    assert not any(r["near"] for r in found if overlap(r["x"], r["y"]) < (0.7 if r["n"] < 1000 else 0.43))
+
+
 def test_fingerprints_estimate_overlap(spark):
     rows = [(a, b) for a in (BASE, "one two", "") for b in (BASE, BASE[:600], words(9, 100), "one two", "", None)]
     prints = fingerprints.fingerprint()
