@@ -15,6 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -72,7 +73,9 @@ def token_pieces(tokenizer_file: str, sequence: int = SEQUENCE_TOKENS, end: int
                 return b"".join([cache[x] for x in parts])
             except KeyError:
                 if len(cache) > CACHED_WORDS:
-                    cache.clear()
+                    # The words met first are mostly the frequent ones.
+                    for x in list(islice(cache, CACHED_WORDS // 2, None)):
+                        del cache[x]
                 new = [x for x in set(parts) if x not in cache]
                 cache.update(zip(new, map(encode, new), strict=True))
                 out = b"".join([cache[x] for x in parts])
