@@ -56,14 +56,15 @@ def numeric_order(df: DataFrame, col: str) -> Column:
 
 
 def order_buckets(df: DataFrame, order_value: Column, n_buckets: int | None = None,
-                  rel_err: float = 0.0005, out: str = _BUCKET,
+                  out: str = _BUCKET,
                   cut_source: DataFrame | None = None) -> DataFrame:
     """Add ``out``: an order-preserving bucket number from quantile cut points.
 
     The cut points only balance the buckets; any cut points give the same
     results. ``cut_source`` (one numeric or timestamp column) lets a caller
     take them from a cheap projection of the raw input instead of evaluating
-    ``df`` an extra time.
+    ``df`` an extra time. Cut points are off by a tenth of a bucket at most, so
+    more buckets always mean smaller ones, down to rows of one order value.
     """
     n = n_buckets or max(4, 2 * shuffle_partitions(df.sparkSession))
     staged = df.withColumn(_ORD, F.coalesce(order_value.cast("double"), F.lit(float("-inf"))))
@@ -72,7 +73,7 @@ def order_buckets(df: DataFrame, order_value: Column, n_buckets: int | None = No
         src = cut_source.select(numeric_order(cut_source, cut_source.columns[0]).alias(_ORD))
     else:
         src = staged
-    cuts = src.approxQuantile(_ORD, probs, rel_err) if probs else []
+    cuts = src.approxQuantile(_ORD, probs, 0.1 / n) if probs else []
     finite = sorted({c for c in cuts if c not in (float("inf"), float("-inf"))})
     if not finite:
         return staged.withColumn(out, F.lit(0)).drop(_ORD)

@@ -106,13 +106,28 @@ def test_user_share_counter_does_not_depend_on_shares(spark, small):
     batched = log.log_batches(spark, small).select("batch_id")
     results = []
     for shares in (1, 3, 11):
-        partials = user_share_aggregate(batched.repartition(shares), user.ShareCounter(),
-                                        "batch_id bigint, cnt bigint")
+        partials = user_share_aggregate(batched.repartition(shares), ["batch_id"], user.ShareCounter(), "cnt", "bigint")
         results.append({r.batch_id: r.cnt for r in partials.groupBy("batch_id")
                         .agg(F.sum("cnt").alias("cnt")).collect()})
     assert results[0] == results[1] == results[2]
 
 
+def test_user_code_sees_one_share_of_one_batch(spark):
+    class Seen:
+        def start(self):
+            return []
+
+        def add(self, state, rows):
+            return state + rows["b"].tolist()
+
+        def finish(self, state):
+            return state
+
+    df = spark.range(0, 90, 1, 3).selectExpr("id % 5 as b")
+    shares = user_share_aggregate(df, ["b"], Seen(), "seen", "array<bigint>").collect()
+    assert sorted((r.b, r.seen) for r in shares) == [(b, [b] * 6) for b in range(5) for _ in range(3)]
+
+
 def test_user_stateful_total_equals_built_in(spark, small):
     got = {r.msg_id: r.total for r in user.user_stateful_channel_total(spark, small).collect()}
     msgs = inputs.messages(spark, small).select("msg_id", "channel", "num", "emitted_at")

@@ -10,10 +10,11 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import explode_words
 from ledgerflow.operators.aggregate import word_count
-from ledgerflow.operators.running import previous_value, rank0, running_agg, running_total
+from ledgerflow.operators.running import order_buckets, previous_value, rank0, running_agg, running_total
 
 
 def _rows(n=3000, seed=7):
@@ -106,3 +107,11 @@ def test_results_do_not_depend_on_partitioning(spark):
         counts = {r.word: r.cnt for r in word_count(words).collect()}
         results.append((totals, counts))
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("buckets", [50, 5000])
+def test_more_buckets_are_smaller_ones(spark, buckets):
+    rows = 200_000
+    df = order_buckets(spark.range(rows), F.col("id"), buckets, out="bucket")
+    largest = df.groupBy("bucket").count().agg(F.max("count")).first()[0]
+    assert largest <= 1.5 * rows / buckets
