@@ -60,8 +60,9 @@ def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Where each piece of every document's tokens lies in packed sequences, with a checksum of its ids."""
+    # Every text has a piece; the plain explode would tokenize twice, first to leave out texts without any.
     pieces = (docs.select("doc_id", packing.token_pieces(tokenizer_file)("text").alias("pieces"))
-              .select("doc_id", F.posexplode("pieces").alias("piece", "at"))
+              .select("doc_id", F.posexplode_outer("pieces").alias("piece", "at"))
               .select("doc_id", "piece", "at.start", "at.length", F.crc32("at.ids").alias("ids_crc32")))
     return packing.pack(stored(pieces), ["doc_id", "piece", "ids_crc32"])
 
