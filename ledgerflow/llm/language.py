@@ -18,13 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: About how many texts of each language the model is learned from at most.
 TEXTS_PER_LANGUAGE = 4000
-#: The most frequent words are kept as words; the others only add to the n-grams.
-KNOWN_WORDS = 60_000
 LONGEST_GRAM = 5
 UNDETERMINED = "und"
 
@@ -48,11 +47,29 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
 
+def unit_counts(words: DataFrame) -> DataFrame:
+    """Counts (lang, size, unit, n) of the words of ``words`` (lang, word, n), with size 0, and of all their n-grams."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter = Counter()
+            for lang, word, n in zip(*(batch[c].to_pylist() for c in ("lang", "word", "n")), strict=True):
+                counts[lang, 0, word] += n
+                for size in range(1, LONGEST_GRAM + 1):
+                    for gram in ngrams(word, size):
+                        counts[lang, size, gram] += n
+            langs, sizes, units = zip(*counts, strict=True) if counts else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(units, pa.string()),
+                                              pa.array(counts.values(), pa.int64())], ["lang", "size", "unit", "n"])
+    return (words.mapInArrow(count, "lang string, size int, unit string, n long")
+            .groupBy("lang", "size", "unit").agg(F.sum("n").alias("n")))
+
+
 def learn(texts: DataFrame) -> LanguageModel:
     """Learns from ``texts`` (lang, text), of which rows with a null are left out.
 
     A language with more than ``TEXTS_PER_LANGUAGE`` texts is learned from
-    about as many, chosen by a hash of the text.
+    about as many, chosen by a hash of the text. All their words are kept, and
+    all n-grams that occur twice or more.
     """
     texts = texts.where("lang is not null and text is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
@@ -60,28 +77,29 @@ def learn(texts: DataFrame) -> LanguageModel:
         return LanguageModel([], [], np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / n))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    counts = word_counts(texts.where(chance < share[F.col("lang")]))
-    kept = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"))
-    rows = kept.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    found = unit_counts(word_counts(texts.where(chance < share[F.col("lang")]))).toArrow()
     languages = sorted(sizes)
-    grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    words = {r["word"]: np.array([r["by"].get(lang, 0) for lang in languages], float) for r in rows}
-    for word, n in words.items():
-        for size in range(1, LONGEST_GRAM + 1):
-            for gram in ngrams(word, size):
-                grams[gram] += n
-    units, scores = list(words), [log_frequencies(np.array(list(words.values())))] if words else []
-    for size in range(1, LONGEST_GRAM + 1):
+    units, scores = [], []
+    for size in range(LONGEST_GRAM + 1):
+        rows = found.filter(pc.equal(found["size"], size))
+        names = rows["unit"].combine_chunks().dictionary_encode()
+        counts = np.zeros((len(names.dictionary), len(languages)))
+        counts[names.indices, pc.index_in(rows["lang"], pa.array(languages))] = rows["n"]
+        kept = counts.sum(1) > min(size, 1)
         # An n-gram is told from a word by the blank in front of it.
-        some = [g for g, n in grams.items() if len(g) == size and n.sum() > 1]
-        units += [" " + g for g in some]
-        scores.append(log_frequencies(np.array([grams[g] for g in some]).reshape(-1, len(languages))))
+        units += [" " * min(size, 1) + unit for unit in names.dictionary.filter(pa.array(kept)).to_pylist()]
+        scores.append(log_frequencies(counts)[kept])
     return LanguageModel(languages, units, np.concatenate(scores).astype(np.float32))
 
 
 def log_frequencies(counts: np.ndarray) -> np.ndarray:
-    """Log10 of each count's share in its column; unseen ones count as half of one."""
-    return np.log10(np.maximum(counts, 0.5) / np.maximum(counts.sum(0), 1))
+    """Log10 of each count's share in its column.
+
+    Unseen ones count as half of one in the largest column, so that a language
+    with few texts gains nothing from what it has not seen.
+    """
+    sums = np.maximum(counts.sum(0), 1)
+    return np.log10(np.where(counts > 0, counts / sums, 0.5 / sums.max()))
 
 
 def ngrams(word: str, size: int) -> list[str]:

@@ -203,6 +203,18 @@ def test_language_on_held_out_texts(spark, docs, empty):
     assert language.in_known_languages(empty).count() == 0
 
 
+def test_language_with_one_text_wins_no_others(spark):
+    # Made-up languages of 40,000 words each, and a third with a single short text.
+    known = {lang: [a + b + c + d for a in letters for b in letters for c in letters for d in letters]
+             for lang, letters in {"xx": "abcdefghijklmn", "yy": "mnopqrstuvwxyz"}.items()}
+    rng = random.Random(7)
+    rows = [(lang, " ".join(rng.choices(some, k=2000))) for lang, some in known.items() for _ in range(100)]
+    model = language.learn(spark.createDataFrame([*rows, ("zz", "éàü ßöä")], "lang string, text string"))
+    rows = [(lang, " ".join(rng.choices(some, k=30))) for lang, some in known.items() for _ in range(20)] + [("zz", "éàü"), ("zz", "ßöäü")]
+    found = spark.createDataFrame(rows, "lang string, text string").withColumn("f", language.identifier(model)("text")).collect()
+    assert [r["f"]["lang"] for r in found] == [r["lang"] for r in found]
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     # "zzbad" stands for an insult.
     rows = [(i, words(i, 30) + (" zzbad, " if i % 4 == 0 else " ") + words(-i, 5), int(i % 4 == 0) if i % 3 else None) for i in range(600)]
