@@ -238,6 +238,19 @@ def test_unigram_score_and_better_model(spark, docs):
     assert odd.count() == docs.count() and odd.where("score >= 0 or n_known > 0").count() == 0
 
 
+def letters(n_texts: int) -> list[str]:
+    """Made-up texts of random letters, in which five letters in a row hardly ever come again."""
+    rng = random.Random(5)
+    return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3000)) for _ in range(n_texts)]
+
+
+def test_long_contexts_stay_apart_in_large_training_texts(spark):
+    texts = letters(300)
+    training = spark.createDataFrame([(t,) for t in texts * 2], "text string").repartition(4)
+    known = spark.createDataFrame([(t,) for t in texts[:20]], "text string")
+    assert language_model.score_texts(known, training).agg(F.sum("score")).first()[0] > -0.2 * 20 * 3000
+
+
 def test_checksum_of_ids_matches_python(docs):
     from ledgerflow.llm.jobs import held_out
     for r in docs.select("doc_id", held_out(4, 2).alias("held")).collect():
