@@ -249,6 +249,9 @@ def test_long_contexts_stay_apart_in_large_training_texts(spark):
     training = spark.createDataFrame([(t,) for t in texts * 2], "text string").repartition(4)
     known = spark.createDataFrame([(t,) for t in texts[:20]], "text string")
     assert language_model.score_texts(known, training).agg(F.sum("score")).first()[0] > -0.2 * 20 * 3000
+    # Null texts leave enough of the others to learn from.
+    nulls = spark.range(300_000).selectExpr("string(null) AS text")
+    assert language_model.score_texts(known, training.union(nulls)).agg(F.sum("score")).first()[0] > -0.2 * 20 * 3000
 
 
 def test_checksum_of_ids_matches_python(docs):
