@@ -1,14 +1,13 @@
-"""A user-defined streaming source: counter messages served in replayable batches.
-
-Written with PySpark's Python data source API. Offsets are the sources' own
-batch numbers: a micro-batch from offset ``a`` to ``b`` serves every
-message whose ``batch_id`` lies in ``[a, b)``. The range is split into ``numPartitions``
-input partitions of consecutive batch ids, and every partition reads only its rows
-(parquet statistics prune the rest) and reduces deliveries to messages, returned as one Arrow batch. All
-deliveries of a message share its ``batch_id``, so that reduction is exact
-within a partition. Serving depends only on the offsets, so a micro-batch
-replayed before its commit is identical; Spark's offset log in the query
-checkpoint records what was committed, across restarts.
+"""A user-defined streaming source: deliveries of counter messages served in replayable batches.
+
+Written with PySpark's Python data source API. An offset names every parquet
+file taken so far with its number of row groups, so a file that lands late is
+served whatever batches it has. A micro-batch serves the row groups that its end
+has beyond its start, each as one input partition, read in Arrow batches.
+Serving depends only on the offsets, so a micro-batch replayed before its commit
+is identical; Spark's offset log in the query checkpoint records what was
+committed, across restarts. A message may be delivered several times, also in
+different files: the reader of the served rows reduces them by ``msg_id``.
 """
 
 from __future__ import annotations
@@ -32,62 +31,49 @@ ARROW_SCHEMA = _arrow_schema()
 
 
 def _parquet_files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(os.path.join(root, f) for root, _, files in os.walk(path)
-                      for f in files if f.endswith(".parquet") and not f.startswith(("_", ".")))
-    return [path]
+    """The parquet files of a folder, or the file itself; as in Spark, names with a leading _ or . are unfinished or hidden."""
+    if not os.path.isdir(path):
+        return [path] if os.path.exists(path) else []
+    found = []
+    for root, folders, files in os.walk(path):
+        folders[:] = [f for f in folders if not f.startswith(".") and (not f.startswith("_") or "=" in f)]
+        found += [os.path.join(root, f) for f in files if f.endswith(".parquet") and not f.startswith(("_", "."))]
+    return sorted(found)
 
 
-class BatchRange(InputPartition):
-    def __init__(self, lo: int, hi: int):
-        self.lo = lo
-        self.hi = hi
+class RowGroup(InputPartition):
+    def __init__(self, file: str, group: int):
+        self.file = file
+        self.group = group
 
 
 class CounterBatchReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
-        self.num_partitions = int(options.get("numPartitions", "8"))
+        self.row_groups: dict[str, int] = {}
 
     def initialOffset(self) -> dict:
-        return {"batch": 0}
+        return {"row_groups": {}}
 
     def latestOffset(self) -> dict:
-        # Only parquet footers are read here: the largest batch_id per row group.
+        # Only the footers of new files are read here.
         import pyarrow.parquet as pq
-        top = -1
-        for f in _parquet_files(self.path):
-            meta = pq.ParquetFile(f).metadata
-            idx = meta.schema.to_arrow_schema().get_field_index("batch_id")
-            for g in range(meta.num_row_groups):
-                stats = meta.row_group(g).column(idx).statistics
-                if stats is not None and stats.has_min_max:
-                    top = max(top, int(stats.max))
-        return {"batch": top + 1}
+        files = _parquet_files(self.path)
+        for f in files:
+            if f not in self.row_groups:
+                self.row_groups[f] = pq.read_metadata(f).num_row_groups
+        return {"row_groups": {f: self.row_groups[f] for f in files}}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        lo, hi = int(start["batch"]), int(end["batch"])
-        step = max(1, -(-(hi - lo) // self.num_partitions))
-        return [BatchRange(a, min(a + step, hi)) for a in range(lo, hi, step)]
+        served = start["row_groups"]
+        return [RowGroup(f, g) for f, groups in end["row_groups"].items() if f not in served for g in range(groups)]
 
-    def read(self, partition: BatchRange) -> Iterator:
-        import pyarrow.parquet as pq
-        cols = ["msg_id", "source_id", "seq", "num", "batch_id"]
-        filters = [("batch_id", ">=", partition.lo), ("batch_id", "<", partition.hi)]
-        frames = [pq.read_table(f, columns=cols, filters=filters).to_pandas()
-                  for f in _parquet_files(self.path)]
-        import pandas as pd
-        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=cols)
-        if rows.empty:
-            return
-        msgs = rows.groupby("msg_id", as_index=False).agg(
-            source_id=("source_id", "max"), seq=("seq", "max"), num=("num", "max"),
-            batch_id=("batch_id", "max"))
-        msgs = msgs.sort_values(["source_id", "batch_id", "seq"])
+    def read(self, partition: RowGroup) -> Iterator:
         import pyarrow as pa
-        out = pa.RecordBatch.from_pandas(msgs[["source_id", "batch_id", "msg_id", "seq", "num"]],
-                                         schema=ARROW_SCHEMA, preserve_index=False)
-        yield out
+        import pyarrow.parquet as pq
+        with pq.ParquetFile(partition.file) as file:
+            for batch in file.iter_batches(row_groups=[partition.group], columns=ARROW_SCHEMA.names):
+                yield from pa.Table.from_batches([batch]).select(ARROW_SCHEMA.names).cast(ARROW_SCHEMA).to_batches()
 
     def commit(self, end: dict) -> None:
         # Progress is recorded in the query's offset and commit logs.

@@ -6,7 +6,7 @@ import os
 import time
 from datetime import datetime
 
-from ledgerflow.plans import streams, ticks
+from ledgerflow.plans import streams, ticks, user
 from ledgerflow.sources.tables import SCHEMAS, stream_table
 from ledgerflow.streaming import jobs
 from ledgerflow.streaming.sinks import KeyedLedger
@@ -35,6 +35,18 @@ def test_old_dated_part_is_read_after_a_restart(spark, scratch):
     assert drain() == [1, 2, 3]
 
 
+def test_user_source_serves_late_batches_of_a_slower_source(spark, scratch):
+    def drain(*rows: tuple) -> list[tuple]:
+        (spark.createDataFrame(rows, "source_id long, batch_id long, msg_id long, seq long, num long")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/ticks"))
+        found = user.served_messages(spark, f"{scratch}/ticks", f"{scratch}/served", f"{scratch}/served_checkpoint")
+        return sorted(tuple(r) for r in found.collect())
+
+    first, late = (1, 9, 1, 0, 5), (2, 3, 2, 0, 6)
+    assert drain(first) == [first]
+    assert drain(late, (1, 9, 1, 0, None)) == [first, late]
+
+
 def test_live_answers_come_from_counts(spark, data_root):
     answers = streams.live_request_answers(spark, f"{data_root}/sf0.001").collect()
     assert answers and min(r["snapshot_version"] for r in answers) >= 0
