@@ -13,4 +13,7 @@ columns; ``jobs`` applies them to the standard tables of a corpus folder.
 - ``toxicity``: toxicity scores learned from confirmed examples
 - ``packing``: tokenizing texts and packing them into full sequences
 - ``quality_rules``: text statistics and a learned list of quality rules
+- ``clustering``: exact k-means with zone maps along a space-filling curve
+- ``source_divergence``: how far sources differ in their words
+- ``byte_network``: quality scores by a convolutional network over bytes
 """

@@ -2,17 +2,22 @@
 
 Each job is a function of ``(spark, table_dir)``; the folder holds
 ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet``
-(doc_id, quality, toxic) and ``pages.parquet`` (page_id, url, html).
+(doc_id, quality, toxic), ``pages.parquet`` (page_id, url, html) and
+``embeddings.parquet`` (vec_id, embedding).
 """
 
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language, language_model, mixing, near_duplicates, packing, quality_rules, shards, toxicity, urls
+from ledgerflow.llm import (
+    byte_network, clustering, language, language_model, mixing, near_duplicates, packing, quality_rules, shards, source_divergence,
+    toxicity, urls,
+)
 from ledgerflow.llm.tables import read_texts, stored
 from ledgerflow.session import new_work_dir
 
@@ -102,3 +107,40 @@ def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = documents(spark, table_dir)
     rows = docs.select("doc_id", held_out(10, 0).alias("held_out"), "text")
     return language_model.score_texts(rows, docs.where(~held_out(10, 0)).select("text"))
+
+
+def vector_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every vector's cluster of 16, with squared distances in 64ths and a checksum of the centroid.
+
+    The first centroids are vectors chosen by a hash of their id; three rounds
+    follow. Vectors without exactly 64 finite components are left out.
+    """
+    vectors = (spark.read.parquet(f"{table_dir}/embeddings.parquet")
+               .select(F.col("vec_id").cast("bigint").alias("id"), clustering.whole_numbers(F.col("embedding"), 64, 64).alias("vector"))
+               .where("vector is not null"))
+    place = F.sha2(F.concat(F.lit("1:"), F.col("id").cast("string")), 256)
+    starts = [r["vector"] for r in vectors.orderBy(place.asc_nulls_last(), "vector").limit(16).collect()]
+    if not starts:
+        return spark.createDataFrame([], "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    found, centroids = clustering.cluster(vectors, starts, 3)
+    found = stored(found)
+    inertia = {r[0]: r[1] for r in found.groupBy("cluster").agg(F.sum("distance")).collect()}
+    clusters = spark.createDataFrame(
+        [(k, v, sum(inertia.values()), sha256(",".join(map(str, centroids[k])).encode()).hexdigest()) for k, v in inertia.items()],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def source_differences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_divergence.divergence(documents(spark, table_dir))
+
+
+def document_quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How likely every document is of good quality, read byte by byte; a quarter is held out from learning."""
+    docs = documents(spark, table_dir)
+    labels = spark.read.parquet(f"{table_dir}/labels.parquet").where(~held_out(4, 2)).select(F.col("doc_id").alias("id"), F.col("quality").alias("good"))
+    score = byte_network.scorer(byte_network.fit(docs.select(F.col("doc_id").alias("id"), "text"), labels))
+    return (docs.select("doc_id", held_out(4, 2).alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
