@@ -34,7 +34,7 @@ from ledgerflow.llm.tables import stored
 #: Lower-cases A-Z and blanks all other ASCII characters that aren't letters.
 TERM_BYTES = bytes((b | 32 if chr(b).isalpha() else 32) if b < 128 else b for b in range(256))
 #: Counters that a task keeps before it passes them on, and entries of one tree.
-MOST_COUNTERS, MOST_ENTRIES = 200_000, 1_000_000
+MOST_COUNTERS, MOST_ENTRIES = 500_000, 1_000_000
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +42,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows() -> Iterator[pa.RecordBatch]:
         for (lang, source), (times, docs) in counts.items():
-            terms = pa.array([None, *times], pa.binary()).cast(pa.string())
+            terms = pa.array([b"", *times], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(terms)), pa.array([source] * len(terms)), terms,
                  pa.array([0, *times.values()], pa.int64()), pa.array([0, *map(docs.__getitem__, times)], pa.int64())],
@@ -60,14 +60,21 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences (``times``) and documents of every term in every source of a language.
+def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
+    """Occurrences of every term that ``least_docs`` documents of its language hold: lang, term,
+    source, times, lang_times (those in the whole language).
 
-    Each source also has a row with a null term and zeros, so that none is lost.
+    Each source also has a row with an empty term, so that none is lost. Tasks
+    pass on their sums, and one shuffle serves both the choice of terms and
+    their counts.
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    return (texts.mapInArrow(_count_terms, "lang string, source string, term string, times bigint, docs bigint")
-            .groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs")))
+    sums = texts.mapInArrow(_count_terms, "lang string, source string, term string, times bigint, docs bigint")
+    # Sorting by term first tells most rows apart by their first bytes.
+    everywhere = Window.partitionBy("term", "lang")
+    return (sums.withColumns({"lang_docs": F.sum("docs").over(everywhere), "lang_times": F.sum("times").over(everywhere)})
+            .where((F.col("lang_docs") >= least_docs) | (F.col("term") == ""))
+            .groupBy("lang", "term", "source", "lang_times").agg(F.sum("times").alias("times")))
 
 
 def rate(times: Column | str, total: str, terms: str = "n_terms") -> Column:
@@ -181,13 +188,12 @@ def divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50) -> Da
 
     Columns: lang, source, part, item (the other source, or the term), value, rank.
     """
-    counts = stored(term_counts(docs))
-    terms = (counts.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("times").alias("lang_times"))
-             .where(F.col("docs") >= least_docs).drop("docs"))
-    languages = terms.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_times").alias("lang_total"))
-    held = counts.drop("docs").join(terms, ["lang", "term"])
+    counts = stored(term_counts(docs, least_docs))
+    held = counts.where("term != ''")
+    languages = (held.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"), F.sum("times").alias("lang_total")))
     totals = held.groupBy("lang", "source").agg(F.sum("times").alias("total"))
-    sources = (counts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
+    sources = (counts.where("term = ''").select("lang", "source")
+               .join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
                .na.fill(0, ["total", "n_terms", "lang_total"]).withColumn("absent", rate(F.lit(0), "total")))
     sources = stored(sources)
     kept = stored(held.join(sources, ["lang", "source"]).select(
