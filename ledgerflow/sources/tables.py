@@ -73,6 +73,28 @@ TXN_LOG = T.StructType([
     T.StructField("appended_at", T.TimestampType()),
 ])
 
+TXN_COMMITS = T.StructType([
+    T.StructField("txn_id", T.LongType()),
+    T.StructField("log_part", T.LongType()),
+    T.StructField("first_offset", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+REBUILT_BATCHES = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("source_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("num", T.LongType()),
+    T.StructField("delivered_at", T.TimestampType()),
+])
+
+TASK_RESTARTS = T.StructType([
+    T.StructField("task_id", T.LongType()),
+    T.StructField("restarted_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "tick_stream": TICK_STREAM,
     "ack_events": ACK_EVENTS,
@@ -81,6 +103,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "sentence_feed": SENTENCE_FEED,
     "word_requests": WORD_REQUESTS,
     "txn_log": TXN_LOG,
+    "txn_commits": TXN_COMMITS,
+    "rebuilt_batches": REBUILT_BATCHES,
+    "task_restarts": TASK_RESTARTS,
 }
 
 

@@ -20,11 +20,12 @@ from ledgerflow.functions.text import SPACE, explode_words
 from ledgerflow.operators.aggregate import word_count
 from ledgerflow.operators.lookup import request_word_sum
 from ledgerflow.operators.running import running_total
+from ledgerflow.operators.user_functions import RunningCode, states_before, user_running, user_states
 from ledgerflow.sources.text_folder import file_words, skip_reason
 from ledgerflow.streaming.sinks import KeyedLedger, SnapshotPublisher, append_sink
 
 COUNTS_SCHEMA = "word string, cnt bigint"
-# Partition column of stored messages and ledger entries (a time or batch bucket).
+# The column that stored messages and ledger entries are sorted by (a time or batch bucket).
 MSG_BUCKET = "_lf_tb"
 
 
@@ -229,7 +230,7 @@ def exactly_once_log_stream(log: DataFrame, root: str, checkpoint: str,
                         .cast("bigint")).checkpoint(eager=True)
         span = delta.agg(F.min(MSG_BUCKET), F.max(MSG_BUCKET)).collect()[0]
         if span[0] is None:
-            ledger.write(delta, mb, partition_by=[MSG_BUCKET])
+            ledger.write(delta, mb, sort_by=[MSG_BUCKET])
         else:
             committed = ledger.current(spark, f"batch_id bigint, cnt bigint, {MSG_BUCKET} bigint",
                                        before=mb,
@@ -238,7 +239,7 @@ def exactly_once_log_stream(log: DataFrame, root: str, checkpoint: str,
                                  "batch_id", "left") \
                 .select("batch_id", (F.col("cnt") + F.coalesce("_lf_old", F.lit(0))).cast("bigint")
                         .alias("cnt"), MSG_BUCKET)
-            ledger.write(entries, mb, partition_by=[MSG_BUCKET])
+            ledger.write(entries, mb, sort_by=[MSG_BUCKET])
         moved = batch.groupBy("log_part").agg(F.count(F.lit(1)).alias("_lf_n")) \
             .join(before, "log_part", "left") \
             .select("log_part", (F.col("_lf_n") + F.coalesce("n_rows", F.lit(0))).cast("bigint")
@@ -276,6 +277,40 @@ MSG_STORE_SCHEMA = ("msg_id bigint, source_id bigint, seq bigint, num bigint, ch
                     f"attempts bigint, {MSG_BUCKET} bigint")
 
 
+def _time_bucket(column: str, seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(column)) / F.lit(seconds * 1_000_000)).cast("bigint")
+
+
+def _bucketed_messages(ticks: DataFrame, order: str, seconds: int) -> DataFrame:
+    """Merged messages with the time buckets (``_lf_buckets``) of all their deliveries."""
+    delivered = _time_bucket("delivered_at" if order == "first_delivered_at" else order, seconds)
+    return _message_state(ticks, F.collect_set(delivered).alias("_lf_buckets"))
+
+
+def _messages_to_redo(changed: DataFrame, mb: int, msg_store: KeyedLedger, keys: Sequence[str], order: str,
+                      seconds: int) -> tuple[DataFrame, DataFrame] | None:
+    """Stores the messages that a micro-batch changed, and gives what has to be summed again.
+
+    That is, for every key with a changed message, all its stored messages from
+    the earliest changed bucket on; and each key with that bucket (``_lf_tb0``).
+    A message that has left a bucket is marked there as ``gone``. None if
+    nothing changed.
+    """
+    spark = changed.sparkSession
+    schema = f"{MSG_STORE_SCHEMA}, gone boolean"
+    here = _time_bucket(order, seconds)
+    changed = (changed.withColumn(MSG_BUCKET, F.explode(F.array_union(F.array(here), F.col("_lf_buckets"))))
+               .withColumn("gone", ~F.col(MSG_BUCKET).eqNullSafe(here)).drop("_lf_buckets"))
+    msg_store.write(changed, mb, sort_by=[MSG_BUCKET])
+    start = msg_store.read_mb(spark, schema, mb).groupBy(*keys).agg(F.min(MSG_BUCKET).alias("_lf_tb0"))
+    first = start.agg(F.min("_lf_tb0")).collect()[0][0]
+    if first is None:
+        return None
+    recent = msg_store.current(spark, schema, where=F.col(MSG_BUCKET) >= F.lit(first))
+    scoped = _join_on_keys(recent, start, keys, "inner") if keys else recent.crossJoin(start)
+    return scoped.where(F.col(MSG_BUCKET) >= F.col("_lf_tb0")).drop("_lf_tb0"), start
+
+
 def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
                          order: Sequence[str] = ("emitted_at", "msg_id"),
                          keys: Sequence[str] = (), bucket_seconds: int = 3600) -> DataStreamWriter:
@@ -286,7 +321,7 @@ def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
     sees only the messages it changed. Messages are stored by time bucket of
     the first order column (``bucket_seconds``), next to one total per key and
     bucket. For every key a micro-batch touches, the buckets from its earliest
-    changed message on are re-read (partition pruning skips the rest), their
+    changed message on are re-read (row groups of earlier ones are skipped), their
     running totals recomputed on top of the carry (the sum of the earlier
     buckets' totals) and written to the totals ledger, whose newest entry per
     ``msg_id`` is the answer. The work per micro-batch is bounded by how late
@@ -301,33 +336,20 @@ def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
     totals = KeyedLedger(f"{root}/totals", ["msg_id"])
     order = list(order)
     keys = list(keys)
-    width = bucket_seconds * 1_000_000
     bucket_schema = ", ".join([f"{k} string" if k == "channel" else f"{k} bigint" for k in keys]
                               + [f"{MSG_BUCKET} bigint", "total bigint"])
-    store_schema = f"{MSG_STORE_SCHEMA}, gone boolean"
-
-    def bucket(column: str) -> Column:
-        return F.floor(F.unix_micros(F.col(column)) / F.lit(width)).cast("bigint")
 
     def step(changed: DataFrame, mb: int) -> None:
         spark = changed.sparkSession
-        here = bucket(order[0])
-        changed = (changed.withColumn(MSG_BUCKET, F.explode(F.array_union(F.array(here), F.col("_lf_buckets"))))
-                   .withColumn("gone", ~F.col(MSG_BUCKET).eqNullSafe(here)).drop("_lf_buckets"))
-        msg_store.write(changed, mb, partition_by=[MSG_BUCKET])
-        changed = msg_store.read_mb(spark, store_schema, mb)
-        start = changed.groupBy(*keys).agg(F.min(MSG_BUCKET).alias("_lf_tb0"))
-        first = start.agg(F.min("_lf_tb0")).collect()[0][0]
-        if first is None:
+        found = _messages_to_redo(changed, mb, msg_store, keys, order[0], bucket_seconds)
+        if found is None:
             return
-        recent = msg_store.current(spark, store_schema, where=F.col(MSG_BUCKET) >= F.lit(first))
-        scoped = _join_on_keys(recent, start, keys, "inner") if keys else recent.crossJoin(start)
-        suffix = scoped.where(F.col(MSG_BUCKET) >= F.col("_lf_tb0"))
+        suffix, start = found
         earlier = bucket_totals.current(spark, bucket_schema)
         earlier = _join_on_keys(earlier, start, keys, "inner") if keys else earlier.crossJoin(start)
         carry = earlier.where(F.col(MSG_BUCKET) < F.col("_lf_tb0")).groupBy(*keys) \
             .agg(F.sum("total").alias("_lf_carry"))
-        summed = running_total(suffix.where(~F.col("gone")).drop("_lf_tb0"), "num", order, keys, out="_lf_in",
+        summed = running_total(suffix.where(~F.col("gone")), "num", order, keys, out="_lf_in",
                                materialize=True)
         # Without keys the carry is one row (a global aggregate always is).
         withc = _join_on_keys(summed, carry, keys, "left") if keys else summed.crossJoin(carry)
@@ -337,8 +359,7 @@ def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
         bucket_totals.write(suffix.groupBy(*keys, MSG_BUCKET).agg(
             F.coalesce(F.sum(F.when(~F.col("gone"), F.col("num"))), F.lit(0)).cast("bigint").alias("total")), mb)
 
-    delivered = bucket("delivered_at" if order[0] == "first_delivered_at" else order[0])
-    return (_message_state(ticks, F.collect_set(delivered).alias("_lf_buckets")).writeStream.outputMode("update")
+    return (_bucketed_messages(ticks, order[0], bucket_seconds).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(step))
 
 
@@ -346,6 +367,46 @@ TOTALS_SCHEMA = ("msg_id bigint, source_id bigint, seq bigint, channel string, n
                  "emitted_at timestamp, first_delivered_at timestamp, total bigint")
 
 
+def user_running_stream(ticks: DataFrame, code: RunningCode, root: str, checkpoint: str,
+                        keys: Sequence[str] = ("channel",), order: Sequence[str] = ("emitted_at", "msg_id"),
+                        bucket_seconds: int = 3600) -> DataStreamWriter:
+    """Runs user code with a state over the messages of each key in ``order``, however late they arrive.
+
+    ``code`` sees a key's messages of one time bucket at a time, in sorted
+    chunks; its state after each bucket alone is stored. When messages change,
+    the states of their buckets are made anew, the state before a bucket is
+    merged from those of all earlier ones, and the code runs again from there
+    over the key's later messages. So an old message that arrives late takes its
+    place as if it had been there from the start. The buckets of a busy key are
+    spread over tasks; ``bucket_seconds`` sets how many there are.
+
+    The newest entry per ``msg_id`` below ``root/totals`` is the answer.
+    """
+    keys, order = list(keys), list(order)
+    msg_store = KeyedLedger(f"{root}/messages", ["msg_id", MSG_BUCKET])
+    states = KeyedLedger(f"{root}/states", [*keys, MSG_BUCKET])
+    values = KeyedLedger(f"{root}/totals", ["msg_id"])
+    place = [*keys, MSG_BUCKET]
+
+    def step(changed: DataFrame, mb: int) -> None:
+        spark = changed.sparkSession
+        found = _messages_to_redo(changed, mb, msg_store, keys, order[0], bucket_seconds)
+        if found is None:
+            return
+        suffix, start = found
+        touched = msg_store.read_mb(spark, MSG_STORE_SCHEMA, mb).select(*place).distinct()
+        redone = user_states(_join_on_keys(suffix, touched, place, "inner"), place, order, code, skip="gone")
+        states.write(redone, mb)
+        stored = states.current(spark, redone.schema.simpleString()[7:-1].replace(":", " "))
+        before = states_before(_join_on_keys(stored, start, keys, "inner").drop("_lf_tb0"), keys, MSG_BUCKET, code)
+        live = _join_on_keys(suffix.where(~F.col("gone")), before, place, "inner")
+        out = user_running(live, place, order, code, out="total")
+        values.write(out.select("msg_id", "source_id", "seq", "channel", "num", "emitted_at", "first_delivered_at", "total"), mb)
+
+    return (_bucketed_messages(ticks, order[0], bucket_seconds).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(step))
+
+
 def source_batch_ledger_stream(ticks: DataFrame, root: str, checkpoint: str,
                                batches_per_bucket: int = 64) -> DataStreamWriter:
     """One ledger entry per source batch (messages, value sum, attempts).
@@ -364,14 +425,14 @@ def source_batch_ledger_stream(ticks: DataFrame, root: str, checkpoint: str,
         spark = changed.sparkSession
         changed = changed.withColumn(
             MSG_BUCKET, F.floor(F.col("batch_id") / F.lit(batches_per_bucket)).cast("bigint"))
-        msg_store.write(changed, mb, partition_by=[MSG_BUCKET])
+        msg_store.write(changed, mb, sort_by=[MSG_BUCKET])
         changed = msg_store.read_mb(spark, MSG_STORE_SCHEMA, mb)
-        touched_buckets = [r[0] for r in changed.select(MSG_BUCKET).distinct().collect()]
-        if not touched_buckets:
+        first, last = changed.agg(F.min(MSG_BUCKET), F.max(MSG_BUCKET)).collect()[0]
+        if first is None:
             return
         touched = changed.select("source_id", "batch_id").distinct()
         stored = msg_store.current(spark, MSG_STORE_SCHEMA,
-                                   where=F.col(MSG_BUCKET).isin(touched_buckets))
+                                   where=F.col(MSG_BUCKET).between(first, last))
         entries = stored.join(touched, ["source_id", "batch_id"], "left_semi") \
             .groupBy("source_id", "batch_id").agg(
                 F.count(F.lit(1)).alias("n_msgs"),
@@ -384,3 +445,69 @@ def source_batch_ledger_stream(ticks: DataFrame, root: str, checkpoint: str,
 
 
 SOURCE_BATCH_SCHEMA = "source_id bigint, batch_id bigint, n_msgs bigint, total bigint, attempts bigint"
+
+
+def revised_totals_stream(deliveries: DataFrame, root: str, checkpoint: str,
+                          batches_per_bucket: int = 64) -> DataStreamWriter:
+    """Totals per source when a replayed batch may hold other messages than before.
+
+    Only a batch's highest attempt stands, as a whole. The state store drops
+    copies and keeps a count and a sum for each attempt; those that a
+    micro-batch changed are entered below ``root/attempts``. For each of their
+    batches, what stood before is taken from its source's totals and what
+    stands now is added, so the totals hold for any order of arrival. Every
+    step starts from the entries of earlier micro-batches alone, so a repeated
+    one changes nothing.
+
+    The newest entry per ``source_id`` below ``root/sources`` is the answer.
+    """
+    attempts = KeyedLedger(f"{root}/attempts", ["source_id", "batch_id", "attempt"])
+    sources = KeyedLedger(f"{root}/sources", ["source_id"])
+    each = ["source_id", "batch_id", "attempt", "msg_id"]
+    counted = (deliveries.select(*each, "num").dropDuplicates(each).groupBy(*each[:3])
+               .agg(F.count(F.lit(1)).alias("n_msgs"), F.coalesce(F.sum("num"), F.lit(0)).alias("total")))
+
+    def standing(entries: DataFrame, sign: int) -> DataFrame:
+        """The highest attempt of each batch as what it adds to its source (or takes away, if ``sign`` is -1)."""
+        batches = entries.groupBy("source_id", "batch_id").agg(
+            F.max_by(F.struct("n_msgs", "total"), "attempt").alias("last"), (F.count(F.lit(1)) > 1).cast("bigint").alias("n_replayed"))
+        return batches.select("source_id", *[(F.lit(sign) * c).alias(n) for n, c in {
+            "n_batches": F.lit(1), "n_replayed": F.col("n_replayed"), "n_msgs": F.col("last.n_msgs"), "total": F.col("last.total")}.items()])
+
+    def step(changed: DataFrame, mb: int) -> None:
+        spark = changed.sparkSession
+        attempts.write(changed.withColumn(MSG_BUCKET, F.floor(F.col("batch_id") / batches_per_bucket).cast("bigint")), mb, sort_by=[MSG_BUCKET])
+        changed = attempts.read_mb(spark, ATTEMPTS_SCHEMA, mb)
+        first, last = changed.agg(F.min(MSG_BUCKET), F.max(MSG_BUCKET)).collect()[0]
+        if first is None:
+            return
+        touched = changed.select("source_id", "batch_id").distinct()
+        stood, stands = (attempts.current(spark, ATTEMPTS_SCHEMA, before=until, where=F.col(MSG_BUCKET).between(first, last))
+                         .join(touched, ["source_id", "batch_id"], "left_semi") for until in (mb, mb + 1))
+        totals = sources.current(spark, REVISED_TOTALS_SCHEMA, before=mb).join(touched.select("source_id").distinct(), "source_id", "left_semi")
+        parts = totals.unionByName(standing(stood, -1)).unionByName(standing(stands, 1))
+        sources.write(parts.groupBy("source_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in parts.columns[1:]]), mb)
+
+    return counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(step)
+
+
+ATTEMPTS_SCHEMA = f"source_id bigint, batch_id bigint, attempt int, n_msgs bigint, total bigint, {MSG_BUCKET} bigint"
+REVISED_TOTALS_SCHEMA = "source_id bigint, n_batches bigint, n_replayed bigint, n_msgs bigint, total bigint"
+
+
+def folder_word_count_stream(files: DataFrame, counts_root: str, checkpoint: str) -> DataStreamWriter:
+    """Word counts of a real folder's files, published as a whole after every micro-batch.
+
+    ``files`` (path, body) is a stream such as ``stream_text_folder`` gives,
+    whose checkpoint remembers the files taken. The new files' counts are added
+    to the newest published ones; a repeated micro-batch publishes the same
+    version again.
+    """
+    publisher = SnapshotPublisher(counts_root)
+
+    def step(batch: DataFrame, mb: int) -> None:
+        previous = publisher.read_latest(batch.sparkSession, COUNTS_SCHEMA, before=mb)
+        new = word_count(file_words(batch, keep=("path",)))
+        publisher.publish(previous.unionByName(new).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt")), mb)
+
+    return files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)

@@ -6,18 +6,19 @@
   numbered version ``version=N``. A version counts only once its ``_SUCCESS``
   marker exists, so readers never see a partial one. A replayed batch leaves a
   complete version in place.
-* ``KeyedLedger``: an upsert table made of one folder per micro-batch
-  (``mb=N``). Entries of a key written by a later micro-batch replace earlier
-  ones; a replayed micro-batch overwrites its own folder, so nothing is ever
-  entered twice.
+* ``KeyedLedger``: an upsert table to which every micro-batch adds a folder.
+  Entries of a key written by a later micro-batch replace earlier ones; a
+  replayed micro-batch overwrites its own folder, so nothing is ever entered
+  twice. Old folders are merged, so their number stays small on long runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.streaming import fs
@@ -91,27 +92,70 @@ class SnapshotPublisher:
 
 
 class KeyedLedger:
-    """Upsert table keyed by ``keys``, one folder per micro-batch."""
+    """Upsert table keyed by ``keys``.
+
+    A micro-batch's entries lie in a folder of level 0. When ``fan`` folders of
+    a level have come together, the next write first merges them into one of
+    the level above, keeping the newest entry of each key. So ``n``
+    micro-batches leave about ``fan`` folders for each of ``log(n)`` levels,
+    and an entry is rewritten once per level. A merged folder counts once its
+    ``_SUCCESS`` marker exists, and then hides the older ones below it. Those
+    are deleted at the next merge, so that readers have time to finish; folders
+    that an earlier run wrote stay, hidden.
+    """
 
-    def __init__(self, root: str, keys: Sequence[str]):
+    def __init__(self, root: str, keys: Sequence[str], fan: int = 8):
         self.root = root.rstrip("/")
         self.keys = list(keys)
-
-    def write(self, df: DataFrame, mb: int, partition_by: Sequence[str] = (),
-              writers_per_partition: int = 4) -> None:
+        self.fan = fan
+        self._written: set[str] = set()
+        self._hidden: list[str] = []
+
+    def _path(self, level: int, mb: int) -> str:
+        return f"{self.root}/lf_level={level}/lf_mb={mb}"
+
+    def _numbers(self, spark: SparkSession, path: str, name: str) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in fs.list_children(spark, path) if n.startswith(f"{name}="))
+
+    def _folders(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, int]]:
+        """Level and last micro-batch of the complete folders that hold the entries, oldest first."""
+        found, hidden = [], -1
+        for level in reversed(self._numbers(spark, self.root, "lf_level")):
+            here = [mb for mb in self._numbers(spark, f"{self.root}/lf_level={level}", "lf_mb")
+                    if mb > hidden and (before is None or mb < before)
+                    and fs.exists(spark, f"{self._path(level, mb)}/{SUCCESS}")]
+            found += [(level, mb) for mb in here]
+            hidden = max([hidden, *here])
+        return found
+
+    def write(self, df: DataFrame, mb: int, sort_by: Sequence[str] = ()) -> None:
         """Writes micro-batch ``mb``'s entries, replacing an earlier attempt of it.
 
-        ``partition_by`` lays the folder out by those columns, so that readers
-        filtering on them skip the other folders. Rows are first routed so that
-        each partition folder is written by at most ``writers_per_partition``
-        tasks (a hash salt spreads a large one), which bounds the file count.
+        With ``sort_by`` each file holds its own range of those columns' hashes in
+        order, so that readers filtering on them skip most row groups. File
+        sizes follow the data, also where one value has most rows.
         """
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_partition))
-            df = df.repartition(*[F.col(c) for c in partition_by], salt)
-            writer = df.write.mode("overwrite").partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/mb={mb}")
+        self._merge(df.sparkSession, df.schema, mb, sort_by)
+        self._save(df, 0, mb, sort_by)
+
+    def _save(self, df: DataFrame, level: int, mb: int, sort_by: Sequence[str]) -> None:
+        if sort_by:
+            df = df.hint("rebalance", *[F.col(c) for c in sort_by]).sortWithinPartitions(*sort_by)
+        df.write.mode("overwrite").parquet(self._path(level, mb))
+        self._written.add(self._path(level, mb))
+
+    def _merge(self, spark: SparkSession, schema: T.StructType, mb: int, sort_by: Sequence[str]) -> None:
+        # A micro-batch starts after all earlier ones are committed, so their folders are final.
+        folders = self._folders(spark, before=mb)
+        full = [level for level in {f[0] for f in folders} if sum(f[0] == level for f in folders) >= self.fan]
+        if not full:
+            return
+        merged = [f for f in folders if f[0] <= max(full)]
+        self._save(self._newest(self._read(spark, schema, merged), schema, len(merged)), max(full) + 1, merged[-1][1], sort_by)
+        for path in self._hidden:
+            fs.delete(spark, path)
+        self._hidden = [p for p in (self._path(*f) for f in merged) if p in self._written]
+        self._written.difference_update(self._hidden)
 
     def read_mb(self, spark: SparkSession, schema: str, mb: int) -> DataFrame:
         """The entries micro-batch ``mb`` wrote, read back from their folder.
@@ -119,43 +163,26 @@ class KeyedLedger:
         Reusing this instead of the micro-batch DataFrame avoids running the
         micro-batch's plan (and its stateful operators) once per action.
         """
-        return spark.read.schema(schema).option("basePath", f"{self.root}/mb={mb}") \
-            .parquet(f"{self.root}/mb={mb}")
-
-    def _entries(self, spark: SparkSession, schema: str,
-                 before: int | None) -> tuple[DataFrame | None, int]:
-        names = [n for n in fs.list_children(spark, self.root) if n.startswith("mb=")]
-        mbs = sorted(int(n.split("=", 1)[1]) for n in names)
-        mbs = [m for m in mbs if before is None or m < before]
-        mbs = [m for m in mbs if fs.exists(spark, f"{self.root}/mb={m}/{SUCCESS}")]
-        if not mbs:
-            return None, 0
-        paths = [f"{self.root}/mb={m}" for m in mbs]
-        df = (spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-              .withColumn("_lf_mb", F.regexp_extract(F.col("_metadata.file_path"), r"mb=(\d+)", 1)
-                          .cast("bigint")))
-        return df, len(mbs)
+        return spark.read.schema(schema).parquet(self._path(0, mb))
+
+    def _read(self, spark: SparkSession, schema: str | T.StructType, folders: list[tuple[int, int]]) -> DataFrame:
+        return spark.read.schema(schema).option("basePath", self.root).parquet(*[self._path(*f) for f in folders])
+
+    def _newest(self, entries: DataFrame, schema: T.StructType, n_folders: int) -> DataFrame:
+        """The latest entry of every key; in one folder, each key has only one."""
+        if n_folders == 1:
+            return entries.select(*schema.names)
+        rest = [c for c in schema.names if c not in self.keys]
+        latest = entries.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), "lf_mb").alias("_lf_row"))
+        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_lf_row.{c}").alias(c) for c in schema.names])
 
     def current(self, spark: SparkSession, schema: str, before: int | None = None,
-                where=None) -> DataFrame:
-        """Latest entry of every key (from micro-batches before ``before``),
-        among the entries matching ``where`` (a filter on partition columns
-        prunes whole folders).
-
-        With one micro-batch folder its rows are the answer; otherwise the
-        newest entry per key is picked by a hash aggregation (``max_by`` on
-        the micro-batch number), which pre-aggregates before the shuffle.
-        """
-        entries, n_folders = self._entries(spark, schema, before)
-        if entries is None:
+                where: Column | None = None) -> DataFrame:
+        """Latest entry of every key (from micro-batches before ``before``), among
+        the entries matching ``where``; a key's entries must all match or none,
+        and a filter on the columns that the folders are sorted by reads less."""
+        folders = self._folders(spark, before)
+        if not folders:
             return spark.createDataFrame([], schema)
-        if where is not None:
-            entries = entries.where(where)
-        cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-        if n_folders == 1:
-            return entries.select(*cols)
-        rest = [c for c in cols if c not in self.keys]
-        latest = entries.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("_lf_mb")).alias("_lf_row"))
-        return latest.select(*self.keys, *[F.col(f"_lf_row.{c}").alias(c) for c in rest]) \
-            .select(*cols)
+        entries = self._read(spark, schema, folders)
+        return self._newest(entries if where is None else entries.where(where), T.StructType.fromDDL(schema), len(folders))

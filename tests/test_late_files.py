@@ -47,16 +47,17 @@ def test_user_source_serves_late_batches_of_a_slower_source(spark, scratch):
     assert drain(late, (1, 9, 1, 0, None)) == [first, late]
 
 
-def test_channel_totals_count_an_earlier_hour_that_arrives_late(spark, scratch):
-    def drain(msg_id: int, num: int, hour: int) -> list[tuple]:
-        at = datetime(2026, 3, 2, hour)
+def test_user_state_counts_late_messages_in_their_place(spark, scratch):
+    def drain(msg_id: int, num: int, hour: int, minute: int) -> list[tuple]:
+        at = datetime(2026, 3, 2, hour, minute)
         (spark.createDataFrame([(msg_id, 1, 0, num, "main", 0, 1, at, at)], SCHEMAS["tick_stream"])
          .coalesce(1).write.mode("append").parquet(f"{scratch}/late/tick_stream.parquet"))
-        found = user.channel_totals(spark, f"{scratch}/late", f"{scratch}/totals", f"{scratch}/totals_checkpoint")
-        return sorted(tuple(r) for r in found.collect())
+        return sorted(tuple(r) for r in user.channel_totals(spark, f"{scratch}/late", f"{scratch}/totals").collect())
 
-    assert drain(1, 5, 9) == [("main", 1, 5, 5)]
-    assert drain(2, 3, 7) == [("main", 1, 5, 8), ("main", 2, 3, 3)]
+    assert drain(1, 5, 9, 30) == [("main", 1, 5, 5)]
+    assert drain(2, 3, 9, 10) == [("main", 1, 5, 8), ("main", 2, 3, 3)]
+    assert drain(3, 1, 7, 0) == [("main", 1, 5, 9), ("main", 2, 3, 4), ("main", 3, 1, 1)]
+    assert drain(4, 10, 9, 20) == [("main", 1, 5, 19), ("main", 2, 3, 4), ("main", 3, 1, 1), ("main", 4, 10, 14)]
 
 
 def test_live_answers_come_from_counts(spark, data_root):
