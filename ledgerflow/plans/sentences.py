@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ledgerflow.functions.scalar import count_entry
 from ledgerflow.functions.text import SPACE, explode_words
@@ -121,3 +122,28 @@ c AS (SELECT spout_id, batch_id::BIGINT AS batch_id, word, count(*)::BIGINT AS c
       FROM sw JOIN b USING (sentence_id) GROUP BY 1, 2, 3)
 SELECT spout_id, batch_id, word, MAP([word], [cnt]) AS counts FROM c
 """
+
+
+def word_surges(spark: SparkSession, base: str) -> DataFrame:
+    """Hours in which a word occurs at least ten times and three times as often as in the average hour before.
+
+    Words are counted by hour first, so the sums of earlier hours run over one
+    row per word and hour that has it; hours without any only count in the average.
+    """
+    hour = F.date_trunc("hour", "emitted_at")
+    words = inputs.sentence_words(spark, base, keep=("sentence_id", "emitted_at"))
+    hourly = words.groupBy(hour.alias("hour_start"), "word").agg(F.count(F.lit(1)).alias("cnt"))
+    earlier = Window.partitionBy("word").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    start = inputs.feed(spark, base).agg(F.min(hour).alias("feed_start"))
+    hours = ((F.unix_seconds("hour_start") - F.unix_seconds("feed_start")) / 3600).cast("bigint")
+    return (hourly.withColumn("before", F.coalesce(F.sum("cnt").over(earlier), F.lit(0))).where("cnt >= 10")
+            .crossJoin(F.broadcast(start)).where((hours >= 1) & (F.col("cnt") * hours >= 3 * F.col("before")))
+            .select("hour_start", "word", "cnt", "before"))
+
+
+WORD_SURGES_SQL = "WITH " + SENTENCES_CTE + """,
+h AS (SELECT date_trunc('hour', emitted_at) AS hour_start, word, count(*) AS cnt FROM sw GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(cnt) OVER (PARTITION BY word ORDER BY hour_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+             date_diff('hour', (SELECT min(date_trunc('hour', emitted_at)) FROM s), hour_start) AS h FROM h)
+SELECT hour_start, word, cnt::BIGINT AS cnt, before::BIGINT AS before FROM b WHERE h >= 1 AND cnt >= 10 AND cnt * h >= 3 * before
+"""

@@ -22,6 +22,7 @@ from ledgerflow.plans.ticks import batch_running_totals
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.requests import HELLO_FN, WORDS_FN, requests_for
 from ledgerflow.sources.tables import SCHEMAS, stream_table
+from ledgerflow.sources.text_folder import stream_text_folder
 from ledgerflow.streaming import jobs
 from ledgerflow.streaming.sinks import KeyedLedger, SnapshotPublisher
 
@@ -224,3 +225,28 @@ def source_batch_ledger(spark: SparkSession, base: str) -> DataFrame:
 def source_batch_running_total(spark: SparkSession, base: str) -> DataFrame:
     """Per source, messages and value delivered up to each committed batch."""
     return batch_running_totals(_source_batches(spark, base, "source_batch_running_total"))
+
+
+def revised_source_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Totals per source of batches that a replay may have put together anew; only the last attempt stands."""
+    work = new_work_dir(spark, "revised_source_totals")
+    jobs.run_available(jobs.revised_totals_stream(stream_table(spark, base, "rebuilt_batches"), work, f"{work}/checkpoint"))
+    return KeyedLedger(f"{work}/sources", ["source_id"]).current(spark, jobs.REVISED_TOTALS_SCHEMA)
+
+
+REVISED_SOURCE_TOTALS_SQL = """
+WITH d AS (SELECT source_id, batch_id, attempt, msg_id, max(num) AS num FROM rebuilt_batches GROUP BY ALL),
+b AS (SELECT source_id, batch_id, max(attempt) AS last, count(DISTINCT attempt) > 1 AS replayed FROM d GROUP BY ALL),
+m AS (SELECT source_id, count(*) AS n_msgs, coalesce(sum(num), 0) AS total
+      FROM d JOIN b USING (source_id, batch_id) WHERE attempt = last GROUP BY ALL)
+SELECT source_id, count(*)::BIGINT AS n_batches, count(*) FILTER (replayed)::BIGINT AS n_replayed,
+       any_value(n_msgs)::BIGINT AS n_msgs, any_value(total)::BIGINT AS total
+FROM b JOIN m USING (source_id) GROUP BY source_id
+"""
+
+
+def watched_folder_counts(spark: SparkSession, folder: str, counts_root: str, checkpoint: str) -> DataFrame:
+    """Takes the ``.txt`` files that have landed in ``folder`` since the last call, and gives the counts of all words so far."""
+    files = stream_text_folder(spark, folder)
+    jobs.run_available(jobs.folder_word_count_stream(files, counts_root, checkpoint))
+    return SnapshotPublisher(counts_root).read_latest(spark, jobs.COUNTS_SCHEMA)

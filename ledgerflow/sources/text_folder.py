@@ -84,8 +84,7 @@ def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
     """Batch read of every ``*.txt`` under ``root``: one row per file with its
     full ``path`` (URI), ``modified_at`` and ``body``."""
     return (spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", TEXT_GLOB).option("wholetext", "true")
-            .text(root)
+            .option("pathGlobFilter", TEXT_GLOB).text(root, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_modification_time").alias("modified_at"),
                     F.col("value").alias("body")))
@@ -99,11 +98,10 @@ def stream_text_folder(spark: SparkSession, root: str,
     also across restarts; a path written again later is not read again.
     """
     reader = (spark.readStream.option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", TEXT_GLOB).option("wholetext", "true")
-              .option("maxFileAge", ANY_AGE))
+              .option("pathGlobFilter", TEXT_GLOB).option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.text(root)
+    return (reader.text(root, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_modification_time").alias("modified_at"),
                     F.col("value").alias("body")))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerflow.functions.scalar import is_even
 from ledgerflow.functions.text import SPACE, explode_words
 from ledgerflow.operators.aggregate import word_count
-from ledgerflow.operators.lookup import request_word_sum
+from ledgerflow.operators.lookup import join_on_keys, request_word_sum
 from ledgerflow.operators.running import running_total
 from ledgerflow.operators.user_functions import RunningCode, states_before, user_running, user_states
 from ledgerflow.sources.text_folder import file_words, skip_reason
@@ -252,14 +252,6 @@ def exactly_once_log_stream(log: DataFrame, root: str, checkpoint: str,
 # ---------------------------------------------------------------- running totals
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Equi-join on ``keys`` where null keys match each other (SQL grouping rules)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
-                             for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def _message_state(ticks: DataFrame, *more: Column) -> DataFrame:
     """Streaming aggregation keeping one merged record per ``msg_id`` in the
     state store; in update mode each micro-batch emits the records of the
@@ -307,7 +299,7 @@ def _messages_to_redo(changed: DataFrame, mb: int, msg_store: KeyedLedger, keys:
     if first is None:
         return None
     recent = msg_store.current(spark, schema, where=F.col(MSG_BUCKET) >= F.lit(first))
-    scoped = _join_on_keys(recent, start, keys, "inner") if keys else recent.crossJoin(start)
+    scoped = join_on_keys(recent, start, keys, "inner") if keys else recent.crossJoin(start)
     return scoped.where(F.col(MSG_BUCKET) >= F.col("_lf_tb0")).drop("_lf_tb0"), start
 
 
@@ -346,13 +338,13 @@ def running_total_stream(ticks: DataFrame, root: str, checkpoint: str,
             return
         suffix, start = found
         earlier = bucket_totals.current(spark, bucket_schema)
-        earlier = _join_on_keys(earlier, start, keys, "inner") if keys else earlier.crossJoin(start)
+        earlier = join_on_keys(earlier, start, keys, "inner") if keys else earlier.crossJoin(start)
         carry = earlier.where(F.col(MSG_BUCKET) < F.col("_lf_tb0")).groupBy(*keys) \
             .agg(F.sum("total").alias("_lf_carry"))
         summed = running_total(suffix.where(~F.col("gone")), "num", order, keys, out="_lf_in",
                                materialize=True)
         # Without keys the carry is one row (a global aggregate always is).
-        withc = _join_on_keys(summed, carry, keys, "left") if keys else summed.crossJoin(carry)
+        withc = join_on_keys(summed, carry, keys, "left") if keys else summed.crossJoin(carry)
         out = withc.withColumn("total", (F.coalesce("_lf_carry", F.lit(0)) + F.col("_lf_in")).cast("bigint"))
         totals.write(out.select("msg_id", "source_id", "seq", "channel", "num",
                                 "emitted_at", "first_delivered_at", "total"), mb)
@@ -395,11 +387,11 @@ def user_running_stream(ticks: DataFrame, code: RunningCode, root: str, checkpoi
             return
         suffix, start = found
         touched = msg_store.read_mb(spark, MSG_STORE_SCHEMA, mb).select(*place).distinct()
-        redone = user_states(_join_on_keys(suffix, touched, place, "inner"), place, order, code, skip="gone")
+        redone = user_states(join_on_keys(suffix, touched, place, "inner"), place, order, code, skip="gone")
         states.write(redone, mb)
         stored = states.current(spark, redone.schema.simpleString()[7:-1].replace(":", " "))
-        before = states_before(_join_on_keys(stored, start, keys, "inner").drop("_lf_tb0"), keys, MSG_BUCKET, code)
-        live = _join_on_keys(suffix.where(~F.col("gone")), before, place, "inner")
+        before = states_before(join_on_keys(stored, start, keys, "inner").drop("_lf_tb0"), keys, MSG_BUCKET, code)
+        live = join_on_keys(suffix.where(~F.col("gone")), before, place, "inner")
         out = user_running(live, place, order, code, out="total")
         values.write(out.select("msg_id", "source_id", "seq", "channel", "num", "emitted_at", "first_delivered_at", "total"), mb)
 
