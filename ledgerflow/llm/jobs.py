@@ -57,8 +57,8 @@ def weighted_mix(spark: SparkSession, table_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
     """How likely every document is toxic; a fifth of them is held out from learning."""
     docs = documents(spark, table_dir)
-    examples = toxicity.labelled(docs.where(~held_out(5, 0)), spark.read.parquet(f"{table_dir}/labels.parquet"))
-    score = toxicity.scorer(toxicity.fit(examples))
+    labels = spark.read.parquet(f"{table_dir}/labels.parquet")
+    score = toxicity.scorer(toxicity.fit(*toxicity.by_id(docs.where(~held_out(5, 0)), labels.where(~held_out(5, 0)))))
     return (docs.select("doc_id", held_out(5, 0).alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 

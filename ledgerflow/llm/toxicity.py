@@ -66,24 +66,27 @@ def _feature_lists() -> Callable[..., Column]:
     return F.arrow_udf(lists, "array<int>")
 
 
-def fit(examples: DataFrame) -> ToxicityModel:
-    """Learns from ``examples`` (id, text, toxic: 1 for confirmed toxic, 0 for confirmed clean, else null).
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learns from ``docs`` (id, text), of which ``labels`` (id, toxic: 1 or 0) says which are toxic.
 
-    Confirmed clean rows serve only to estimate the prior. The model is fitted
-    on about ``MOST_TOXIC`` toxic and ``MOST_UNLABELLED`` other rows, chosen
-    by a hash of the id.
+    An id with several labels is toxic if one of them says so. Confirmed clean
+    ids serve only to estimate the prior. The model is fitted on about
+    ``MOST_TOXIC`` toxic texts and ``MOST_UNLABELLED`` texts of any kind, chosen
+    by hashes; only the short list of toxic ids is joined with the texts.
     """
-    counts = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
-    n_all, n_toxic, n_labelled = counts
+    labels = labels.where("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
+    n_labelled, n_toxic = labels.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if not n_toxic:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -30.0)
     prior = min(0.9, n_toxic / n_labelled)
-    chance = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / (1 << 30)
-    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    sample = stored(
-        examples.select((toxic & (chance * n_toxic < MOST_TOXIC)).alias("positive"),
-                        (chance * n_all < MOST_UNLABELLED).alias("unlabelled"), "text")
-        .where("positive or unlabelled").select("positive", "unlabelled", _feature_lists()("text").alias("features")))
+    docs = docs.select("id", "text").withColumn("order", F.xxhash64("id", "text"))
+    toxic = labels.where("toxic = 1").orderBy(F.xxhash64("id"), "id").limit(MOST_TOXIC).select("id")
+    # An id may stand for many rows of docs, so the rows are limited again.
+    positive = docs.join(F.broadcast(toxic), "id").orderBy("order", "id").limit(MOST_TOXIC)
+    chance = F.pmod("order", F.lit(1 << 30)) / (1 << 30)
+    others = docs.where(chance * max(docs.count(), 1) < MOST_UNLABELLED)
+    sample = stored(positive.select(F.lit(True).alias("positive"), "text").union(others.select(F.lit(False), "text"))
+                    .select("positive", (~F.col("positive")).alias("unlabelled"), _feature_lists()("text").alias("features")))
     n_positive, n_unlabelled = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
     if not n_positive or not n_unlabelled:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
@@ -144,11 +147,9 @@ def scorer(model: ToxicityModel) -> Callable[..., Column]:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not judged toxic, learning from ``labels`` (doc_id, toxic)."""
-    return docs.where(scorer(fit(labelled(docs, labels)))("text") < 0.5)
+    return docs.where(scorer(fit(*by_id(docs, labels)))("text") < 0.5)
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` as examples: a document with several labels is toxic if one of them says so."""
-    labels = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select(F.col("doc_id").alias("id"), "text").join(
-        labels.withColumnRenamed("doc_id", "id"), "id", "left")
+def by_id(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents and labels with their ``doc_id`` as ``id``."""
+    return docs.select(F.col("doc_id").alias("id"), "text"), labels.select(F.col("doc_id").alias("id"), "toxic")

@@ -85,7 +85,7 @@ def test_sketches_lose_no_pair(spark):
     df = stored(spark.createDataFrame(rows, "x string, y string, n long").withColumns({"a": sketch("x"), "b": sketch("y")}))
     found = df.withColumn("near", near_duplicates.may_overlap("a", "b", F.col("n"), 0.8)).collect()
     assert all(r["near"] for r in found if overlap(r["x"], r["y"]) >= 0.8)
-    # Short texts are told apart sharply, long ones by signature bits alone: 0.65 less four deviations of their own.
+    # Short texts are told apart sharply, long ones by signature bits alone: 0.58 less the deviations of their own.
     assert not any(r["near"] for r in found if overlap(r["x"], r["y"]) < (0.7 if r["n"] < 1000 else 0.43))
 
 
@@ -123,6 +123,16 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack(empty.selectExpr("doc_id", "size as length"), ["doc_id"]).count() == 0
 
 
+def test_added_tokens_and_their_parts_have_the_tokenizers_ids(spark):
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["one <|endoftext|> two", "a<|endoftext|>", "<|endoftext|><|endoftext|>\n", "<|endoftext |> <|endof text|>"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packing.token_pieces(file)("t").alias("p")).collect()
+    for r in found:
+        want = Tokenizer.from_file(file).encode(r["t"], add_special_tokens=False).ids
+        assert memoryview(bytes(r["p"][0]["ids"])).cast("I").tolist() == [*want, packing.END_TOKEN]
+
+
 def test_fullest_combination_is_the_best_of_all():
     rng = random.Random(4)
     for _ in range(50):
@@ -140,6 +150,10 @@ def test_shards_are_even_and_rebalancing_moves_little(spark, docs, scratch):
     for _, shard in found.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))
     assert shards.shard_documents(docs, 3, f"{scratch}/odd").count() == docs.count()
+    copies = shards.shard_documents(spark.range(4000).selectExpr("id as doc_id", "repeat(string(id % 40), 9) as text"), 5, f"{scratch}/copies")
+    assert copies.groupBy("text_crc32").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+    sizes = copies.toPandas().groupby("shard")["size"].sum()
+    assert sizes.max() < 1.1 * sizes.min()
     slots = spark.range(shards.SLOTS).selectExpr("int(id) virtual_slot", "id % 97 + 1 bytes")
     old = stored(shards.edit_map(slots, 10))
     new = shards.edit_map(slots, 11, old).toPandas().set_index("virtual_slot").sort_index()
@@ -219,7 +233,7 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     # "zzbad" stands for an insult.
     rows = [(i, words(i, 30) + (" zzbad, " if i % 4 == 0 else " ") + words(-i, 5), int(i % 4 == 0) if i % 3 else None) for i in range(600)]
     df = spark.createDataFrame(rows, "id long, text string, toxic int")
-    score = toxicity.scorer(toxicity.fit(df.where("id < 400")))
+    score = toxicity.scorer(toxicity.fit(df.where("id < 400"), df.where("id < 400")))
     found = df.where("id >= 400").withColumn("score", score("text")).collect()
     assert sum((r["score"] >= 0.5) == (r["id"] % 4 == 0) for r in found) >= 0.97 * len(found)
     assert docs.where(score("text") < 0.5).count() == docs.count()
