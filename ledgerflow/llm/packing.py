@@ -11,6 +11,7 @@ A null text counts as empty and has one piece with the end token alone.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -38,24 +39,24 @@ def token_pieces(tokenizer_file: str, sequence: int = SEQUENCE_TOKENS, end: int
     that length, of which the first may be shorter. A byte-level tokenizer always
     begins a token at white space after a word, and where a run of letters ends
     in ASCII, so texts are split there, and each part is encoded once in a task
-    and looked up afterwards. A text with other than ASCII white space is
-    encoded as a whole.
+    and looked up afterwards. A text with other than ASCII white space, or with
+    one of the tokenizer's added tokens, is encoded as a whole.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    added = [re.escape(t["content"]) for t in json.loads(definition).get("added_tokens", [])]
 
     def pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         letters = r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])"
         is_word = re.compile(letters).fullmatch
         find = re.compile(letters + r"|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+").findall
         model = tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         visible = {i: as_bytes(chr(i))[0][0] for i in (32, *range(65, 256)) if is_word("a" + chr(i)) or i == 32}
-        other_space = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
+        undivided = re.compile("|".join([r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]", *added])).search
         cache: dict[str, bytes] = {}
 
         def encode(text: str) -> bytes:
@@ -66,7 +67,7 @@ def token_pieces(tokenizer_file: str, sequence: int = SEQUENCE_TOKENS, end: int
             return array("I", found).tobytes()
 
         def ids(text: str) -> bytes:
-            if other_space(text):
+            if undivided(text):
                 return encode(text)
             parts = find(text)
             try:
