@@ -5,9 +5,8 @@ A small map gives every slot its shard. The map is stored by version; when
 sizes drift or the number of shards changes, ``edit_map`` moves only the slots
 that no longer fit, and all other records stay where they are.
 
-Records with equal texts share a slot, and so a shard, unless their texts
-together are a notable part of a shard; then each record goes its own way,
-so that no group of copies can fill a shard. Nulls in the text count as empty,
+Records with equal texts share a slot, and so a shard, unless they are more
+than a shard's fair share together; then each record goes its own way. Nulls in the text count as empty,
 and a null id is hashed like any other value. Only rows equal in both text
 and id are never parted.
 """
@@ -23,17 +22,20 @@ SLOTS = 4096
 
 
 def with_slots(rows: DataFrame, record: str, group: str, size: str, n_shards: int) -> DataFrame:
-    """Adds ``virtual_slot``, from the group's hash, or the record's if the group is large.
+    """Adds ``virtual_slot``, from the group's hash; a group larger than a shard's fair share is dealt by record.
 
-    Large is more than 1/16 of a shard's fair share. At most 16 groups for each
-    shard can be that large, which bounds the broadcast list of them.
+    Groups of more than 1/16 of a share get slots in turn, so that two of them
+    seldom meet in one. At most 16 groups for each shard can be that large,
+    which bounds the broadcast list of them.
     """
     groups = rows.groupBy(group).agg(F.sum(size).alias("_bytes"))
     total = rows.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
-    large = groups.where(F.col("_bytes") * 16 * n_shards > total).select(group, F.lit(True).alias("_large"))
-    key = F.when(F.col("_large"), F.xxhash64(group, record)).otherwise(F.xxhash64(group))
+    turn = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("_bytes"), group))
+    large = groups.where(F.col("_bytes") * 16 * n_shards > total).select(
+        group, F.when(F.col("_bytes") * n_shards <= total, turn).alias("_turn"), F.lit(True).alias("_large"))
+    key = F.when(F.col("_large"), F.coalesce("_turn", F.xxhash64(group, record))).otherwise(F.xxhash64(group))
     return (rows.join(F.broadcast(large), group, "left")
-            .withColumn("virtual_slot", F.pmod(key, F.lit(SLOTS)).cast("int")).drop("_large"))
+            .withColumn("virtual_slot", F.pmod(key, F.lit(SLOTS)).cast("int")).drop("_large", "_turn"))
 
 
 def edit_map(slots: DataFrame, n_shards: int, current: DataFrame | None = None) -> DataFrame:
