@@ -125,15 +125,15 @@ def sketch() -> Callable[..., Column]:
 def may_overlap(a: str, b: str, shingles: Column, threshold: float) -> Column:
     """Whether two sketches can be those of texts of similarity ``threshold`` with ``shingles`` in total.
 
-    Signature bits agree as often as they should, less four standard
-    deviations. Flipped bits never differ in more places than the shingles
+    Signature bits agree as often as they should, less six standard
+    deviations, which one pair in a billion misses. Flipped bits never differ in more places than the shingles
     that only one text has, so these lose no pair; they are sharp for short texts.
     """
     def differing(start: int, end: int) -> Column:
         longs = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(start // 64, end // 64)]
         return sum(longs[1:], longs[0])
     unlike = (1 - threshold) / 2
-    most = SKETCHED * unlike + 4 * (SKETCHED * unlike * (1 - unlike)) ** 0.5
+    most = SKETCHED * unlike + 6 * (SKETCHED * unlike * (1 - unlike)) ** 0.5
     flips = differing(SKETCHED, SKETCHED + FLIPPED)
     return (differing(0, SKETCHED) <= most) & (flips <= (1 - threshold) / (1 + threshold) * shingles + 1e-6)
 
