@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.spans import with_spans_over
+from ledgerflow.operators.running import running_total
+from ledgerflow.operators.spans import with_least_over, with_spans_over
 from ledgerflow.plans import inputs
 from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import read_table
@@ -37,6 +38,38 @@ WHERE n_txns > 1 OR (n_txns = 0 AND log_offset < (
 """
 
 
+def log_partition_lag(spark: SparkSession, base: str) -> DataFrame:
+    """At each commit, how many entries of its log partition were appended but not yet covered by any commit.
+
+    An entry starts to wait when it is appended and stops when the earliest
+    commit that covers it is made, so a running total over time gives the lag.
+    """
+    commits = read_table(spark, base, "txn_commits").dropDuplicates(["txn_id", "log_part"])
+    entries = with_least_over(inputs.txn_log(spark, base).select("log_part", "log_offset", "appended_at"), commits,
+                              "log_part", "log_offset", "first_offset", "last_offset", "committed_at", "covered_at")
+    changes = F.array(F.struct(F.col("appended_at").alias("at"), F.lit(1).alias("n")),
+                      F.struct(F.greatest("appended_at", "covered_at").alias("at"), F.lit(-1).alias("n")))
+    changes = (entries.withColumn("change", F.explode(F.when(F.col("covered_at").isNull(), F.slice(changes, 1, 1)).otherwise(changes)))
+               .groupBy("log_part", "change.at").agg(F.sum("change.n").alias("n")))
+    events = (changes.select("log_part", "at", "n", F.lit(None).cast("bigint").alias("txn_id"))
+              .union(commits.select("log_part", "committed_at", F.lit(0), "txn_id")))
+    # Nulls come first: a commit sees the changes of its own moment.
+    waiting = running_total(events, "n", ["at", "txn_id"], ["log_part"], "lag", materialize=True)
+    return waiting.where("txn_id is not null").select("txn_id", "log_part", F.col("at").alias("committed_at"), "lag")
+
+
+LOG_PARTITION_LAG_SQL = """
+WITH c AS (SELECT DISTINCT txn_id, log_part, first_offset, last_offset, committed_at FROM txn_commits),
+e AS (SELECT l.log_part, l.log_offset, l.appended_at, min(c.committed_at) AS covered_at
+      FROM txn_log l LEFT JOIN c ON l.log_part = c.log_part AND l.log_offset BETWEEN c.first_offset AND c.last_offset
+      GROUP BY ALL)
+SELECT c.txn_id, c.log_part, c.committed_at, count(e.log_offset)::BIGINT AS lag
+FROM c LEFT JOIN e ON e.log_part = c.log_part AND e.appended_at <= c.committed_at
+                  AND (e.covered_at IS NULL OR e.covered_at > c.committed_at)
+GROUP BY ALL
+"""
+
+
 def source_batch_replay_diff(spark: SparkSession, base: str) -> DataFrame:
     """Messages that a replay of a source's batch added to its first attempt, or lost.
 

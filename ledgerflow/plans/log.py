@@ -14,6 +14,7 @@ from ledgerflow.operators.aggregate import (combine_partials, count_partial, mer
                                             word_count, word_count_maps)
 from ledgerflow.operators.running import running_total
 from ledgerflow.plans import inputs
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.batching import partition_batches
 
 TAKE = 3
@@ -85,9 +86,11 @@ def log_word_totals(spark: SparkSession, base: str) -> DataFrame:
     """Word totals over the whole log, by merging per-batch count maps.
 
     Map keys cannot be null, so the null word is carried beside the maps and
-    added back as its own group.
+    added back as its own group. The batches are stored, so that the log is
+    ranked only once for both.
     """
-    batched = log_batches(spark, base)
+    checkpoint_root(spark)
+    batched = log_batches(spark, base).select("batch_id", "word").checkpoint()
     maps = word_count_maps(batched.where(F.col("word").isNotNull()), ["batch_id"])
     merged = merge_count_maps(maps, "counts")
     nulls = batched.where(F.col("word").isNull()).agg(F.count(F.lit(1)).alias("cnt")) \

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.scalar import concat_prefix
+from ledgerflow.functions.text import SPACE, explode_words
 from ledgerflow.operators.lookup import known_only, request_word_sum, request_words, state_lookup
 from ledgerflow.operators.running import running_total
 from ledgerflow.plans import inputs
@@ -150,3 +151,40 @@ SELECT rq.request_id, rq.requested_at,
          AS total
 FROM rq
 """
+
+
+def daily_answers(sentences: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Answers every ``words`` request at the end of each day from its own on: request_id, asked_on, total.
+
+    ``sentences`` has each sentence once. Days on which nothing was emitted or
+    requested have no answers. Only changes are joined with the requests: the
+    counts that each word gained per day travel as one row, and a running total
+    per request adds them up.
+    """
+    reqs = requests_for(reqs, WORDS_FN)
+    emitted, asked = F.to_date("emitted_at").alias("day"), F.to_date("requested_at").alias("day")
+    days = sentences.select(emitted).union(reqs.select(asked)).agg(F.collect_set("day").alias("days"))
+    gained = (explode_words(sentences.select("sentence", emitted), "sentence", SPACE, keep=["day"])
+              .groupBy("word", "day").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("word").agg(F.collect_list(F.struct("day", "n")).alias("gained")))
+    words = request_words(reqs).groupBy("request_id", "word").agg(F.count(F.lit(1)).alias("times"))
+    changes = (words.join(gained, "word").select("request_id", "times", F.explode("gained").alias("gain"))
+               .select("request_id", "gain.day", (F.col("times") * F.col("gain.n")).alias("n"), F.lit(False).alias("round")))
+    # One row lists the days; there are as many as the calendar has, however large the feed is.
+    rounds = (reqs.select("request_id", F.to_date("requested_at").alias("since")).crossJoin(F.broadcast(days))
+              .select("request_id", F.explode(F.filter("days", lambda d: d >= F.col("since"))).alias("day"), F.lit(0), F.lit(True)))
+    so_far = Window.partitionBy("request_id").orderBy("day")
+    return (changes.union(rounds).groupBy("request_id", "day").agg(F.sum("n").alias("n"), F.max("round").alias("round"))
+            .withColumn("total", F.sum("n").over(so_far)).where("round")
+            .select("request_id", F.col("day").alias("asked_on"), "total"))
+
+
+REPEATED_REQUEST_ANSWERS_SQL = "WITH " + SENTENCES_CTE + "," + REQUEST_WORDS_CTE + """,
+days AS (SELECT emitted_at::DATE AS day FROM s UNION SELECT requested_at::DATE FROM rq),
+gained AS (SELECT word, emitted_at::DATE AS day, count(*) AS n FROM sw GROUP BY ALL)
+SELECT rq.request_id, days.day AS asked_on, coalesce(sum(gained.n), 0)::BIGINT AS total
+FROM rq JOIN days ON days.day >= rq.requested_at::DATE
+LEFT JOIN rw ON rw.request_id = rq.request_id
+LEFT JOIN gained ON gained.word = rw.word AND gained.day <= days.day
+GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.scalar import concat_prefix
 from ledgerflow.functions.text import SPACE, explode_words
 from ledgerflow.plans.log import running_batch_totals
-from ledgerflow.plans.requests import asof_answers
+from ledgerflow.plans.requests import asof_answers, daily_answers
 from ledgerflow.plans.ticks import batch_running_totals
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.requests import HELLO_FN, WORDS_FN, requests_for
@@ -152,24 +152,31 @@ def live_request_answers(spark: SparkSession, base: str) -> DataFrame:
     return KeyedLedger(f"{work}/answers", ["request_id"]).current(spark, jobs.ANSWERS_SCHEMA)
 
 
+def take_sentences_and_calls(spark: SparkSession, base: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Takes the sentences and ``words`` calls that have arrived since the last call with ``work``, and gives all taken so far."""
+    sents = stream_table(spark, base, "sentence_feed").dropDuplicates(["sentence_id"])
+    jobs.run_available(jobs.intake(sents, f"{work}/sentences", f"{work}/sentence_checkpoint"))
+    reqs = requests_for(stream_table(spark, base, "word_requests"), WORDS_FN)
+    jobs.run_available(jobs.intake(reqs, f"{work}/requests", f"{work}/request_checkpoint"))
+    sentences = spark.read.schema(SCHEMAS["sentence_feed"]).parquet(f"{work}/sentences").dropDuplicates(["sentence_id"])
+    return sentences, spark.read.schema(SCHEMAS["word_requests"]).parquet(f"{work}/requests")
+
+
 def requests_asof_counts(spark: SparkSession, base: str) -> DataFrame:
     """Ingests sentences and calls as two streams, then answers every ``words``
     call from the counts as they stood at its time."""
-    work = new_work_dir(spark, "requests_asof_counts")
-    sents = stream_table(spark, base, "sentence_feed").dropDuplicates(["sentence_id"])
-    writer = jobs.intake(sents, f"{work}/sentences", f"{work}/sentence_checkpoint")
-    jobs.run_available(writer)
-    reqs = requests_for(stream_table(spark, base, "word_requests"), WORDS_FN)
-    writer = jobs.intake(reqs, f"{work}/requests", f"{work}/request_checkpoint")
-    jobs.run_available(writer)
-    sentences = spark.read.schema(SCHEMAS["sentence_feed"]).parquet(f"{work}/sentences") \
-        .dropDuplicates(["sentence_id"])
+    sentences, calls = take_sentences_and_calls(spark, base, new_work_dir(spark, "requests_asof_counts"))
     words = explode_words(sentences.select("sentence_id", "emitted_at", "sentence"), "sentence",
                           SPACE, keep=["sentence_id", "emitted_at"])
-    calls = spark.read.schema(SCHEMAS["word_requests"]).parquet(f"{work}/requests")
     return asof_answers(words, calls)
 
 
+def repeated_request_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Ingests sentences and calls as two streams, then answers every ``words``
+    call again for the end of each day, so that callers see their totals grow."""
+    return daily_answers(*take_sentences_and_calls(spark, base, new_work_dir(spark, "repeated_request_answers")))
+
+
 def exactly_once_log_count(spark: SparkSession, base: str) -> DataFrame:
     """Commits each transactional batch of the log once; returns the committed
     ledger read back with the running total after each batch."""
