@@ -3,10 +3,12 @@
 Rules are conjunctions of thresholds on a few statistics, such as "more than
 0.4 symbols per word and under 90 words". Each is grown condition by condition
 on two thirds of the labelled documents, cut back on the rest, and kept if it
-is right more often than wrong there; documents it covers are set aside before
-the next one (sequential covering). The result is an ordered ``CASE WHEN``
-expression. Learning reads only counts per threshold, which Spark computes
-over all labelled documents.
+is right there clearly more often than wrong; documents it covers are set aside before
+the next one (sequential covering). Learning ends when no rule is left that
+holds up on the rest. The result is an ordered ``CASE WHEN`` expression.
+Learning reads only counts per threshold, which Spark computes over all
+labelled documents. Thresholds are quantiles of the bad documents still left
+and of the good ones, so kinds of bad text are told apart however rare they are.
 
 A null text has no words; all its statistics are 0.
 """
@@ -23,8 +25,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: Statistics the rules may use; each is 0 for a text without words.
 FEATURES = ("n_words", "word_length", "symbol_share", "dup_line_share", "repeat_share")
-THRESHOLDS = 32
-MOST_RULES, MOST_CONDITIONS = 6, 3
+#: Quantiles taken of each statistic, for bad and for good documents.
+THRESHOLDS = 16
 
 
 class Condition(NamedTuple):
@@ -85,24 +87,21 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     """
     fold = F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) == 0
     rows = labelled.where("bad is not null").withColumn("_prune", fold)
-    cuts = rows.agg(*[F.percentile_approx(feature(f), [i / THRESHOLDS for i in range(THRESHOLDS)], 10_000).alias(f)
-                      for f in FEATURES]).first()
     rules: list[list[Condition]] = []
-    if cuts[0] is None:
-        return rules
-    choices = [Condition(f, above, t) for f in FEATURES for t in sorted(set(cuts[f])) for above in (True, False)]
 
     def counts(at: DataFrame, conjunctions: list[list[Condition]]) -> list[tuple[int, int]]:
         """Bad and good documents that each conjunction covers."""
         sums = at.agg(*[F.count_if(holds(c) & bad) for c in conjunctions for bad in (F.col("bad"), ~F.col("bad"))]).first()
         return list(zip(sums[::2], sums[1::2], strict=True))
 
-    while len(rules) < MOST_RULES:
+    while True:
         left = rows.where(~covered_by(rules))
+        growing = left.where("not _prune")
+        (bad, good), = counts(growing, [[]])
+        choices = thresholds(growing) if bad and good else []
         rule: list[Condition] = []
-        (bad, good), = counts(left.where("not _prune"), [[]])
-        while bad and good and len(rule) < MOST_CONDITIONS:
-            found = counts(left.where(~F.col("_prune") & holds(rule)), [[c] for c in choices])
+        while bad and good:
+            found = counts(growing.where(holds(rule)), [[c] for c in choices])
             gains = [p * (math.log2(p / (p + n)) - math.log2(bad / (bad + good))) if p else 0 for p, n in found]
             best = max(range(len(choices)), key=gains.__getitem__)
             if gains[best] <= 0:
@@ -110,14 +109,22 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
             rule.append(choices[best])
             bad, good = found[best]
         if not rule:
-            break
+            return rules
         shorter = [rule[:i] for i in range(1, len(rule) + 1)]
-        worth = [(p - n) / (p + n) if p + n else -1 for p, n in counts(left.where("_prune"), shorter)]
-        best = max(range(len(shorter)), key=worth.__getitem__)
-        if worth[best] <= 0:
-            break
+        checked = counts(left.where("_prune"), shorter)
+        best = max(range(len(shorter)), key=lambda i: (checked[i][0] - checked[i][1]) / max(sum(checked[i]), 1))
+        # Two deviations of what chance would give: noise in the labels makes no rules.
+        right, wrong = checked[best]
+        if right - wrong <= 2 * math.sqrt(right + wrong):
+            return rules
         rules.append(shorter[best])
-    return rules
+
+
+def thresholds(rows: DataFrame) -> list[Condition]:
+    """Conditions at quantiles of each statistic, among bad and among good documents."""
+    steps = [i / THRESHOLDS for i in range(THRESHOLDS + 1)]
+    cuts = rows.agg(*[F.percentile_approx(F.when(F.col("bad") == bad, feature(f)), steps, 10_000) for f in FEATURES for bad in (True, False)]).first()
+    return [Condition(f, above, t) for i, f in enumerate(FEATURES) for t in sorted({*cuts[2 * i], *cuts[2 * i + 1]}) for above in (True, False)]
 
 
 def covered_by(rules: list[list[Condition]]) -> Column:
