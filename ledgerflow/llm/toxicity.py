@@ -29,7 +29,6 @@ FEATURE_BITS = 20
 STEMS = (6, 7, 8)
 #: Rows the classifier is fitted on at most (unlabelled: about as many).
 MOST_TOXIC, MOST_UNLABELLED = 4096, 8192
-FEATURES = 300
 
 
 class ToxicityModel(NamedTuple):
@@ -94,31 +93,33 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = (sample.select("positive", "unlabelled", F.explode("features").alias("feature"))
               .groupBy("feature").agg(F.count_if("positive").alias("p"), F.count_if("unlabelled").alias("u"))
               .select("feature", ((F.col("p") - expected) / F.sqrt(expected + 1)).alias("excess"))
-              .where("excess > 4").orderBy(F.desc("excess"), "feature").limit(FEATURES))
-    features = np.array(sorted(r["feature"] for r in chosen.collect()), np.int64)
-    known = F.array(*[F.lit(int(f)) for f in features]).cast("array<int>")
-    rows = sample.select("positive", "unlabelled", F.array_intersect("features", known).alias("f")).collect()
-    present = np.zeros((len(rows), len(features)))
-    for i, r in enumerate(rows):
-        present[i, np.searchsorted(features, r["f"])] = 1
-    weights, bias = minimize_risk(present, np.array([r["positive"] for r in rows], float),
+              .where("excess > 4").agg(F.array_sort(F.collect_set("feature")).alias("known")))
+    features = np.array(chosen.first()["known"], np.int64)
+    rows = (sample.crossJoin(F.broadcast(chosen))
+            .select("positive", "unlabelled", F.array_intersect("features", "known").alias("present")).collect())
+    row = np.repeat(np.arange(len(rows)), [len(r["present"]) for r in rows])
+    column = np.searchsorted(features, np.array([f for r in rows for f in r["present"]], np.int64))
+    weights, bias = minimize_risk(row, column, len(features), np.array([r["positive"] for r in rows], float),
                                   np.array([r["unlabelled"] for r in rows], float), prior)
     return ToxicityModel(features, weights, bias)
 
 
-def minimize_risk(x: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float,
+def minimize_risk(row: np.ndarray, column: np.ndarray, n_features: int, positive: np.ndarray, unlabelled: np.ndarray, prior: float,
                   steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic model under the non-negative risk estimate."""
+    """Weights and bias of a logistic model under the non-negative risk estimate.
+
+    Text ``row[i]`` has feature ``column[i]``; no other features are present.
+    """
     positive, unlabelled = positive / positive.sum(), unlabelled / unlabelled.sum()
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w, mean, square = np.zeros((3, x.shape[1]))
+    n = len(positive)
+    w, mean, square = np.zeros((3, n_features + 1))
     for step in range(1, steps + 1):
-        g = x @ w
+        g = np.bincount(row, w[column], n) + w[-1]
         p = 1 / (1 + np.exp(-np.clip(g, -30, 30)))
         clean_risk = (unlabelled - prior * positive) @ np.logaddexp(0, g)
         slope = (unlabelled - prior * positive) * p
         slope = slope + prior * positive * (p - 1) if clean_risk >= 0 else -slope
-        gradient = slope @ x + decay * w
+        gradient = np.append(np.bincount(column, slope[row], n_features), slope.sum()) + decay * w
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
         w = w - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
