@@ -15,11 +15,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.tables import stored
+
 #: URLs the trees are fitted on at most, chosen by a hash.
 MOST_EXAMPLES = 20_000
-SUFFIXES = 500
 TREES, DEPTH = 12, 3
-FEATURES = ("length", "depth", "digit_share", "entropy", "n_parameters", "n_labels", "n_hyphens", "suffix_rate", "site_rate")
+FEATURES = ("_length", "_depth", "_digit_share", "_entropy", "_n_parameters", "_n_labels", "_n_hyphens", "_suffix_rate", "_site_rate")
 
 
 class Rule(NamedTuple):
@@ -51,14 +52,18 @@ def suffix(labels: int) -> Column:
     return F.substring_index("host", ".", -labels)
 
 
-def rate_of(name: Column, rates: dict[str, float], usual: float) -> Column:
-    if not rates:
-        return F.lit(usual)
-    return F.coalesce(F.create_map(*[F.lit(x) for pair in sorted(rates.items()) for x in pair])[name], F.lit(usual))
+class UrlModel(NamedTuple):
+    """``trees`` is None if all examples were of one kind; ``rates`` has the share of blocked URLs by suffix and by site."""
+    trees: PipelineModel | None
+    rates: list[DataFrame]
+    usual: float
 
 
-def with_features(pages: DataFrame, rates: list[dict[str, float]], usual: float) -> DataFrame:
-    """Adds the model's features; ``rates`` has the share of blocked URLs by suffix and by site."""
+def with_features(pages: DataFrame, rates: list[DataFrame], usual: float) -> DataFrame:
+    """Adds the model's features; suffixes and sites without examples get the ``usual`` share of blocked URLs."""
+    for labels, (name, known) in enumerate(zip(("_suffix_rate", "_site_rate"), rates, strict=True), 1):
+        pages = (pages.withColumn("_name", suffix(labels)).join(known.select("_name", F.col("rate").alias(name)), "_name", "left")
+                 .withColumn(name, F.coalesce(name, F.lit(usual))).drop("_name"))
     url = F.coalesce("url", F.lit(""))
     n = F.char_length(url)
 
@@ -68,35 +73,31 @@ def with_features(pages: DataFrame, rates: list[dict[str, float]], usual: float)
     letters = F.filter(F.split(url, ""), lambda c: c != "")
     shares = F.transform(F.array_distinct(letters), lambda c: (n - F.char_length(F.replace(url, c))) / n)
     return pages.withColumns({
-        "length": n.cast("double"), "depth": count("/").cast("double"),
-        "digit_share": count(string.digits) / F.greatest(n, F.lit(1)),
-        "entropy": F.aggregate(shares, F.lit(0.0), lambda sum_, p: sum_ - p * F.log2(p)),
-        "n_parameters": count("=").cast("double"),
-        "n_labels": F.size(F.split("host", r"\.")).cast("double"),
-        "n_hyphens": count("-").cast("double"),
-        "suffix_rate": rate_of(suffix(1), rates[0], usual), "site_rate": rate_of(suffix(2), rates[1], usual)})
+        "_length": n.cast("double"), "_depth": count("/").cast("double"),
+        "_digit_share": count(string.digits) / F.greatest(n, F.lit(1)),
+        "_entropy": F.aggregate(shares, F.lit(0.0), lambda sum_, p: sum_ - p * F.log2(p)),
+        "_n_parameters": count("=").cast("double"),
+        "_n_labels": F.size(F.split("host", r"\.")).cast("double"),
+        "_n_hyphens": count("-").cast("double")})
 
 
-def fit(examples: DataFrame) -> tuple[PipelineModel | None, list[dict[str, float]], float]:
+def fit(examples: DataFrame) -> UrlModel:
     """Learns from ``examples`` (url, host, path, block 0 or 1).
 
-    Without examples of both kinds there is no model, only the share of blocked ones.
+    Without examples of both kinds there are no trees, only the share of blocked ones.
     """
     examples = examples.select("url", "host", "path", F.col("block").cast("double").alias("block"))
     n, usual = examples.agg(F.count("*"), F.avg("block")).first()
     if not usual or usual == 1:
-        return None, [{}, {}], usual or 0.0
-    rates = []
-    for labels in (1, 2):
-        found = (examples.groupBy(suffix(labels).alias("name")).agg(F.count("*").alias("n"), F.sum("block").alias("blocked"))
-                 .orderBy(F.desc("n"), "name").limit(SUFFIXES).collect())
-        rates.append({r["name"]: (r["blocked"] + 10 * usual) / (r["n"] + 10) for r in found})
+        return UrlModel(None, [], usual or 0.0)
+    rates = [stored(examples.groupBy(suffix(labels).alias("_name"))
+                    .agg(((F.sum("block") + 10 * usual) / (F.count("*") + 10)).alias("rate"))) for labels in (1, 2)]
     chance = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) / (1 << 30)
     sample = with_features(examples.where(chance * n < MOST_EXAMPLES), rates, usual)
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     trees = GBTClassifier(labelCol="block", featuresCol="_features", predictionCol="_block",
                           maxIter=TREES, maxDepth=DEPTH, seed=1).setRawPredictionCol("_raw").setProbabilityCol("_chances")
-    return PipelineModel([vector, trees.fit(vector.transform(sample))]), rates, usual
+    return UrlModel(PipelineModel([vector, trees.fit(vector.transform(sample))]), rates, usual)
 
 
 def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -107,11 +108,11 @@ def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     pages = with_parts(pages).withColumn("_rule", matching_rule(rules))
     decided = pages.where("_rule is not null").withColumn("block", (~F.col("_rule.allow")).cast("int"))
-    model, rates, usual = fit(decided)
-    if model:
-        pages = model.transform(with_features(pages, rates, usual)).drop(*FEATURES, "_features", "_raw", "_chances")
+    model = fit(decided)
+    if model.trees:
+        pages = model.trees.transform(with_features(pages, model.rates, model.usual)).drop(*FEATURES, "_features", "_raw", "_chances")
     else:
-        pages = pages.withColumn("_block", F.lit(float(usual > 0.5)))
+        pages = pages.withColumn("_block", F.lit(float(model.usual > 0.5)))
     allow = F.coalesce("_rule.allow", F.col("_block") == 0)
     return (pages.withColumn("rule", F.col("_rule.name")).withColumn("verdict", F.when(allow, "allow").otherwise("block"))
             .drop("_rule", "_block"))

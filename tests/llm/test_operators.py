@@ -196,6 +196,49 @@ def test_statistics_and_rules(spark, docs):
     assert quality_rules.learn_rules(labelled.limit(0)) == []
 
 
+def test_rules_find_rare_and_many_kinds(spark):
+    schema = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, bad boolean"
+    # Made-up statistics: 1 % of the documents have many symbols; then eight lengths of bad documents, with good ones between.
+    rare = [(100 + i % 50, 500 + i % 7, 90 + i % 5 if i % 100 == 0 else i % 20, 9, 0, 0, i % 100 == 0) for i in range(6000)]
+    many = [(500 * k, 2500 * k, 0, 9, 0, i, k % 2 == 0) for k in range(1, 18) for i in range(100)]
+    for rows in (rare, many):
+        labelled = stored(spark.createDataFrame(rows, schema))
+        assert labelled.where(quality_rules.covered_by(quality_rules.learn_rules(labelled)) != labelled["bad"]).count() == 0
+    # Labels that follow nothing give no rules.
+    noise = random.Random(3)
+    labelled = stored(spark.createDataFrame([(*r[:-1], noise.random() < 0.2) for r in rare], schema))
+    assert labelled.where(quality_rules.covered_by(quality_rules.learn_rules(labelled))).count() < 300
+
+
+def test_many_toxic_words_are_learned(spark):
+    # 400 made-up words, each in ten toxic texts only.
+    rng = random.Random(8)
+    marks = ["".join(rng.choices("uvwxyz", k=5)) for _ in range(400)]
+    rows = [(i, f"{words(i, 4)} {marks[i % 400]}" if i < 4000 else words(i, 5), int(i < 4000)) for i in range(40_000)]
+    docs = spark.createDataFrame(rows, "id long, text string, toxic int")
+    score = toxicity.scorer(toxicity.fit(docs.select("id", "text"), docs.select("id", "toxic")))
+    clean = spark.createDataFrame([(words(-1, 4),)], "text string").select(score("text")).first()[0]
+    new = spark.createDataFrame([(f"{words(-1, 4)} {m}",) for m in marks], "text string")
+    assert new.where(score("text") > 2 * clean).count() > 340
+
+
+def test_every_site_has_its_own_rate(spark):
+    # Made-up sites of one suffix: those with odd numbers are blocked.
+    rows = [(f"http://s{i}.com/{j}",) for i in range(800) for j in range(12)] + [(f"http://s{i}.com:80/x",) for i in range(4)]
+    pages = urls.with_parts(spark.createDataFrame(rows, "url string"))
+    number = F.regexp_extract("host", r"^s(\d+)\.com$", 1)
+    model = urls.fit(pages.where(number != "").withColumn("block", number.cast("int") % 2))
+    found = urls.with_features(pages.where(number != ""), model.rates, model.usual)
+    assert found.where((F.col("_site_rate") > 0.5) != (number.cast("int") % 2 == 1)).count() == 0
+
+
+def test_url_columns_stay(spark):
+    pages = spark.createDataFrame([("http://a.com/", 1, 2), ("http://b.com/", 3, 4), ("http://c.org/", 5, 6)], "url string, length int, entropy int")
+    found = urls.judge(pages, [urls.Rule("a.com", "/", True), urls.Rule("b.com", "/", False)])
+    assert found.columns == ["url", "length", "entropy", "host", "path", "rule", "verdict"]
+    assert sorted(r["length"] for r in found.collect()) == [1, 3, 5]
+
+
 def test_url_rules(spark):
     rules = [urls.Rule("com", "/", True), urls.Rule("a.com", "/x/", False)]
     rows = [(u,) for u in ("http://A.com/x/1", "http://b.A.com/x/?q", "http://aa.com/x/", "http://a.com", "nothing", None, "http://c.org/#t")]
