@@ -44,12 +44,6 @@ def single_count_map(key: Column | str, value: Column | str) -> Column:
     return F.create_map(_c(key), _c(value).cast("bigint"))
 
 
-def map_entries_format(df: DataFrame, m: str, out: str = "entry") -> DataFrame:
-    """One ``key=value`` string per entry of map column ``m``."""
-    return df.select(F.explode(m).alias("_k", "_v")) \
-        .select(F.concat_ws("=", F.col("_k"), F.col("_v").cast("string")).alias(out))
-
-
 def count_entry(word: Column | str, cnt: Column | str) -> Column:
     """``word=count`` text, count in decimal without padding."""
     return F.concat(_c(word), F.lit("="), _c(cnt).cast("string"))
