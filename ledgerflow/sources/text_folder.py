@@ -23,6 +23,8 @@ from ledgerflow.sources.tables import ANY_AGE
 
 TEXT_SUFFIX = ".txt"
 TEXT_GLOB = "*.txt"
+#: About how many bytes of file bodies a task splits into words, which can take twenty times the memory.
+TASK_BYTES = 8 << 20
 
 
 def file_name(path: Column | str) -> Column:
@@ -55,9 +57,16 @@ def skipped_writes(drops: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
-def files_to_read(drops: DataFrame) -> DataFrame:
+def parts_by_size(drops: DataFrame) -> int:
+    """In how many parts the logged files have about ``TASK_BYTES`` each, by their ``size_bytes``."""
+    total = drops.agg(F.sum("size_bytes")).first()[0] or 0
+    return max(total, 0) // TASK_BYTES + 1
+
+
+def files_to_read(drops: DataFrame, parts: int | None = None) -> DataFrame:
     """Writes the reader takes: readable names, each path at its first write
-    (earliest ``modified_at``, then lowest ``file_id``).
+    (earliest ``modified_at``, then lowest ``file_id``). With ``parts``, they
+    are dealt into so many partitions by ``file_id``.
 
     The choice is made on the narrow columns (a window per path, whose groups
     hold one or two writes); the bodies are then fetched with a semi-join on
@@ -65,6 +74,10 @@ def files_to_read(drops: DataFrame) -> DataFrame:
     """
     readable = drops.select("file_id", "path", "modified_at").where(skip_reason("path").isNull())
     firsts = _first_write_rank(readable).where(F.col("_lf_nth") == 1).select("file_id")
+    if parts:
+        # Both sides are dealt alike and joined as they lie, so that the bodies move only once.
+        firsts = firsts.repartition(parts, "file_id").distinct().hint("shuffle_hash")
+        return drops.repartition(parts, "file_id").join(firsts, on="file_id")
     return drops.join(firsts, on="file_id", how="left_semi")
 
 

@@ -7,6 +7,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.plans import files, log, requests, routing, sentences, ticks
 
@@ -65,3 +66,14 @@ def test_running_totals_have_no_unpartitioned_row_window(spark, base):
     # Every window over rows is partitioned by the bucket; only the bucket
     # table (one row per key and bucket) is windowed per key.
     assert windows and all("_lf_bucket" in w or "_lf_key" in w for w in windows)
+
+
+def test_more_files_are_counted_in_more_tasks(spark, scratch):
+    # Made-up files of a megabyte each.
+    drops = spark.range(24).select(
+        F.col("id").alias("file_id"), F.format_string("in/%d.txt", "id").alias("path"), F.timestamp_seconds("id").alias("modified_at"),
+        F.lit(1_000_000).cast("long").alias("size_bytes"), F.repeat(F.lit("word\t"), 200_000).alias("body"))
+    drops.write.parquet(f"{scratch}/text_drops.parquet")
+    counts = files.file_word_counts(spark, scratch).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["file_id"], r["word"], r["cnt"]) for r in counts) == [(i, "word", 200_000) for i in range(24)]
+    assert len({r["task"] for r in counts}) > 1
