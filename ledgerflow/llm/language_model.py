@@ -1,11 +1,11 @@
-"""Log-probabilities of texts by online logistic context mixing, and by a unigram baseline.
+"""Log-probabilities of texts by logistic context mixing, and by a unigram baseline.
 
 The mixing model predicts a text bit by bit. For each order, it knows what
 followed the last 1 to 5 bytes in all training texts. The orders' predictions
 are mixed in the logistic domain by weights that a gate chooses (which bit it
-is and how many orders know the context), and the mix is refined by a map that
-adapts to how often such predictions came true. Weights and map are learned
-online over a sample of the training bytes, in which each has the same chance.
+is and how many orders know the context), and the mix is refined by a map of
+how often such predictions came true. Weights and map are learned from all
+training bytes, each predicted from the others.
 
 A byte and the five before it make a key, and a byte's probability depends on
 its key alone. How often each key occurs is a Spark table that grows with the
@@ -36,8 +36,12 @@ SHORT_ORDERS = 2
 KEYS_PER_TASK = 1 << 17
 #: Most keys whose probability every task has at hand.
 COMMON_KEYS = 1 << 20
-#: About how many bytes weights and map are learned from; fewer are gone over again.
-LEARNED_BYTES = 400_000
+#: How often all counted keys are gone over at most until the weights settle.
+ROUNDS = 12
+#: Which bit of a byte it is, and how many orders know the context.
+GATES = 8 * (ORDERS + 1)
+#: Cells of the refining map for each gate, by the mixed log-odds from -12 to 12.
+CELLS = 25
 #: The most frequent words, whose counts every task has at hand.
 COMMON_WORDS = 1 << 16
 SMOOTHING = 0.1
@@ -103,9 +107,9 @@ def short_counts(counts: DataFrame) -> list[Counts]:
     return [counts_of_order(rows["key"].to_numpy(), rows["n"].to_numpy(), order) for order in range(1, SHORT_ORDERS + 1)]
 
 
-def for_keys(wanted: DataFrame, counts: DataFrame, short: list[Counts], tasks: int,
-             values: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``values`` of the distinct keys ``wanted`` (key) and their path counts: key, values."""
+def over_keys(wanted: DataFrame | None, counts: DataFrame, short: list[Counts], tasks: int,
+              rows_of: Callable[[Iterator[tuple[np.ndarray, np.ndarray]]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The rows that each task makes of its share of the distinct keys ``wanted`` (key; None: all counted ones) and their path counts."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [[batch[c].to_numpy(zero_copy_only=False) for c in ("key", "n", "wanted")] for batch in batches]
         if not rows:
@@ -113,17 +117,26 @@ def for_keys(wanted: DataFrame, counts: DataFrame, short: list[Counts], tasks: i
         keys, n, asked = map(np.concatenate, zip(*rows, strict=True))
         orders = [*short, *(counts_of_order(keys, n, order) for order in range(SHORT_ORDERS + 1, ORDERS + 1))]
         keys = np.sort(keys[asked])
-        for i in range(0, len(keys), 10_000):
-            some = keys[i:i + 10_000]
-            found = values(some, path_counts(some, orders)).astype(np.float32)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([pa.array(some), lists], ["key", "values"])
+        parts = (keys[i:i + 10_000] for i in range(0, len(keys), 10_000))
+        yield from rows_of((part, path_counts(part, orders)) for part in parts)
 
-    rows = counts.select("key", "n", F.lit(False).alias("wanted")).union(
-        wanted.select("key", F.lit(0).cast("long"), F.lit(True)))
+    rows = counts.select("key", "n", F.lit(wanted is None).alias("wanted"))
+    if wanted is not None:
+        rows = rows.union(wanted.select("key", F.lit(0).cast("long"), F.lit(True)))
     # Keys with the same last bytes before them meet in one task, which thus knows all counts of the longer contexts.
     context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (SHORT_ORDERS + 1)) - 1))
-    return rows.repartition(tasks, context).mapInArrow(work, "key long, values array<float>")
+    return rows.repartition(tasks, context).mapInArrow(work, schema)
+
+
+def for_keys(wanted: DataFrame, counts: DataFrame, short: list[Counts], tasks: int,
+             values: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """``values`` of the distinct keys ``wanted`` (key) and their path counts: key, values."""
+    def rows_of(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for keys, paths in parts:
+            found = values(keys, paths).astype(np.float32)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), lists], ["key", "values"])
+    return over_keys(wanted, counts, short, tasks, rows_of, "key long, values array<float>")
 
 
 def bits_of(keys: np.ndarray) -> np.ndarray:
@@ -145,42 +158,58 @@ def predict(model: MixingModel, odds: np.ndarray, gate: np.ndarray) -> tuple[np.
     """The chance of a 1 after mixing, the cell of the refining map, and the refined chance."""
     mixed = np.clip((odds * model.weights[gate]).sum(-1), -12, 12)
     p = 1 / (1 + np.exp(-mixed))
-    cell = gate * 25 + np.round(mixed + 12).astype(np.int64)
+    cell = gate * CELLS + np.round(mixed + 12).astype(np.int64)
     return p, cell, np.clip((p + model.refined[cell]) / 2, 1e-6, 1 - 1e-6)
 
 
+def gate_sums(model: MixingModel, keys: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """Sums over all bytes that the keys stand for, a row per gate: the loss, its downward slope
+    and its curvature by the weights, and for each cell how many bits were 1 and how many there were."""
+    odds, gate = bit_inputs(keys, paths, seen=1)
+    p, cell, _ = predict(model, odds, gate)
+    bits, gate, cell, p, odds = bits_of(keys).ravel(), gate.ravel(), cell.ravel(), p.ravel(), odds.reshape(-1, ORDERS).T
+    # The longest order's whole path is the key itself.
+    times = np.repeat(paths[:, -1, 8], 8)
+    slope, curve = times * (bits - p) * odds, times * p * (1 - p) * odds
+    sums = [-times * np.log(np.where(bits == 1, p, 1 - p)), *slope, *(curve[i] * odds[j] for i in range(ORDERS) for j in range(ORDERS))]
+    by_cell = [np.bincount(cell, x, GATES * CELLS).reshape(GATES, CELLS) for x in (times * bits, times)]
+    return np.hstack([np.stack([np.bincount(gate, x, GATES) for x in sums], 1), *by_cell])
+
+
 def fit_mixing(counts: DataFrame, short: list[Counts], tasks: int) -> MixingModel:
-    """Learns weights and map in one pass over bytes drawn from ``counts`` (key, n)."""
-    gates = 8 * (ORDERS + 1)
-    cells = np.tile(1 / (1 + np.exp(-np.arange(-12.0, 13))), gates)
-    model = MixingModel(np.full((gates, ORDERS), 1 / ORDERS), cells)
+    """Learns weights and map from all bytes counted in ``counts`` (key, n), by Newton's method.
+
+    A gate's step that makes its predictions worse is taken back and tried at a quarter of its length.
+    """
+    start = 1 / (1 + np.exp(-np.arange(-12.0, 13)))
+    weights, step = np.full((GATES, ORDERS), 1 / ORDERS), np.zeros((GATES, ORDERS))
     total = counts.agg(F.sum("n")).first()[0]
     if not total:
-        return model
-    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
-    drawn = counts.select("key", F.floor(F.col("n") * (LEARNED_BYTES / total) + chance).alias("times")).where("times > 0")
-
-    def inputs(keys: np.ndarray, paths: np.ndarray) -> np.ndarray:
-        odds, gate = bit_inputs(keys, paths, seen=1)
-        return np.hstack([odds.reshape(len(keys), -1), gate])
-
-    found = for_keys(drawn, counts, short, tasks, inputs).toArrow().sort_by("key")
-    times = drawn.toArrow().sort_by("key")["times"].to_numpy()
-    values = found["values"].combine_chunks().flatten().to_numpy().reshape(len(times), -1)
-    every_bit = bits_of(found["key"].to_numpy())
-    turns = np.random.default_rng(0).permutation(np.repeat(np.arange(len(times)), times))
-    for i in range(0, len(turns), 500):
-        some = turns[i:i + 500]
-        odds, gate = values[some, :-8].reshape(-1, ORDERS).astype(float), values[some, -8:].ravel().astype(np.int64)
-        bits = every_bit[some].ravel()
-        p, cell, _ = predict(model, odds, gate)
-        error = bits - p
-        times_of = np.maximum(np.bincount(gate, minlength=gates), 1)
-        for order in range(ORDERS):
-            model.weights[:, order] += 0.1 * np.bincount(gate, error * odds[:, order], gates) / times_of
-        hits = np.bincount(cell, minlength=len(cells))
-        model.refined[:] += np.bincount(cell, bits - model.refined[cell], len(cells)) / (hits + 50)
-    return model
+        return MixingModel(weights, np.tile(start, GATES))
+    # Tasks give whole numbers, whose sum is the same in any order.
+    scale = 2.0 ** 45 / total
+
+    def sums_with(model: MixingModel) -> np.ndarray:
+        def rows_of(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            sums = sum(gate_sums(model, *part) for part in parts).ravel()
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(sums)), "part": np.round(sums * scale).astype(np.int64)})
+        sums = over_keys(None, counts, short, tasks, rows_of, "place long, part long").groupBy("place").agg(F.sum("part").alias("sum"))
+        return sums.toArrow().sort_by("place")["sum"].to_numpy().reshape(GATES, -1) / scale
+
+    best = None
+    for _ in range(ROUNDS):
+        found = sums_with(MixingModel(weights + step, np.tile(start, GATES)))
+        better = np.full(GATES, True) if best is None else found[:, 0] < best[:, 0]
+        weights = np.where(better[:, None], weights + step, weights)
+        best = found if best is None else np.where(better[:, None], found, best)
+        slope, curve = best[:, 1:ORDERS + 1], best[:, ORDERS + 1:-2 * CELLS].reshape(GATES, ORDERS, ORDERS)
+        newton = np.linalg.solve(curve + np.eye(ORDERS), slope[:, :, None])[:, :, 0]
+        step = np.where(better[:, None], newton, step / 4)
+        # Half of slope times step is about what the next step gains.
+        if (slope * newton).sum() / 2 < 1e-5 * best[:, 0].sum():
+            break
+    ones, hits = best[:, -2 * CELLS:-CELLS], best[:, -CELLS:]
+    return MixingModel(weights, ((ones + 50 * start) / (hits + 50)).ravel())
 
 
 def log10_chances(model: MixingModel) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:

@@ -311,6 +311,19 @@ def test_long_contexts_stay_apart_in_large_training_texts(spark):
     assert language_model.score_texts(known, training.union(nulls)).agg(F.sum("score")).first()[0] > -0.2 * 20 * 3000
 
 
+def test_mixing_weights_fit_all_training_bytes(spark):
+    texts = [(words(i, 100),) for i in range(1000)]
+    counts = stored(language_model.key_counts(spark.createDataFrame(texts, "text string")))
+    model = language_model.fit_mixing(counts, language_model.short_counts(counts), 3)
+    rows = counts.toArrow()
+    keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
+    orders = [language_model.counts_of_order(keys, n, order) for order in range(1, language_model.ORDERS + 1)]
+    odds, gate = language_model.bit_inputs(keys, language_model.path_counts(keys, orders), seen=1)
+    errors = n[:, None] * (language_model.bits_of(keys) - language_model.predict(model, odds, gate)[0])
+    # At the best weights, what an order says does not tell which way the mix errs.
+    assert abs((errors[:, :, None] * odds).sum((0, 1)) / n.sum()).max() < 1e-3
+
+
 def test_checksum_of_ids_matches_python(docs):
     from ledgerflow.llm.jobs import held_out
     for r in docs.select("doc_id", held_out(4, 2).alias("held")).collect():
