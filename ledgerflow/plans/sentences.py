user_batch_word_maps: shuffle sentences instead of their words

Symptom: user_batch_word_maps shuffled 12 MB for 50,250 sentence deliveries (0.8 MB of Parquet), half of it single words.
Evidence: The user aggregator hashed every word with its source and batch number, although a batch is only three sentences.
Fix: A batch's sentences go to one task before they are split; the aggregator has an option to leave groups in the task they are in. The number of tasks is set, so a task sorts no more words than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 921 -> 922 s, shuffle 1.35 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 56 -> 10 s, peak JVM execution memory of a task 336 -> 84 MB; at 6 GB of input CPU 4289 -> 4090 s, shuffle 8.32 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 58 -> 23 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 933 -> 841 s, shuffle 1.35 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 57 -> 8 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -10,6 +10,7 @@ from ledgerflow.functions.text import SPACE, explode_words
 from ledgerflow.operators.aggregate import word_count
 from ledgerflow.plans import inputs
 from ledgerflow.plans.sql_text import SENTENCES_CTE
+from ledgerflow.session import shuffle_partitions
 from ledgerflow.sources.batching import cyclic_batches, fixed_size_batches
 
 BATCH_SIZE = 3
@@ -81,9 +82,17 @@ FROM r, range(3) c
 """
 
 
-def batch_words(spark: SparkSession, base: str) -> DataFrame:
-    """Words of the batched sentences: spout_id, batch_id, sentence_id, pos, word."""
+def batch_words(spark: SparkSession, base: str, whole_batches: bool = False) -> DataFrame:
+    """Words of the batched sentences: spout_id, batch_id, sentence_id, pos, word.
+
+    With ``whole_batches`` all words of a batch are in one task. The sentences
+    are moved there before they are split, as their words take more room. The
+    number of tasks is set, because merging small ones by the size of their
+    sentences would give a task too many words.
+    """
     batched = batched_sentences(spark, base)
+    if whole_batches:
+        batched = batched.repartition(shuffle_partitions(spark), "spout_id", "batch_id")
     return explode_words(batched, "sentence", SPACE, keep=["spout_id", "batch_id", "sentence_id"])
 
 

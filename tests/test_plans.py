@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import files, log, requests, routing, sentences, ticks
+from ledgerflow.plans import files, log, requests, routing, sentences, ticks, user
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDTF", "MapInArrow")
@@ -68,6 +68,20 @@ def test_running_totals_have_no_unpartitioned_row_window(spark, base):
     assert windows and all("_lf_bucket" in w or "_lf_key" in w for w in windows)
 
 
+def test_user_aggregator_gets_whole_batches(spark, scratch):
+    # Made-up sentences: a source without a number, a repeated delivery, and missing and empty texts.
+    texts = ["a b a", "b  c ", None, "", " ", "a", "c c"]
+    rows = [(i, None if i % 3 == 0 else i % 3, i, texts[i % 7]) for i in range(60)]
+    feed = spark.createDataFrame(rows + rows[:9], "sentence_id long, spout_id long, seq long, sentence string")
+    feed.withColumn("emitted_at", F.timestamp_seconds("seq")).write.parquet(f"{scratch}/sentence_feed.parquet")
+    maps = user.user_batch_word_maps(spark, scratch)
+    plan = _plan(maps)
+    assert plan.index("MapInPandas") < plan.index("Generate") < plan.index("Exchange")  # Sentences are shuffled, not their words.
+    counts = sentences.sentence_batch_word_counts(spark, scratch).collect()
+    assert len(counts) > 50
+    assert {(r.spout_id, r.batch_id, r.word): r.counts for r in maps.collect()} == {(r.spout_id, r.batch_id, r.word): {r.word: r.cnt} for r in counts}
+
+
 def test_more_files_are_counted_in_more_tasks(spark, scratch):
     # Made-up files of a megabyte each.
     drops = spark.range(24).select(
