@@ -10,13 +10,11 @@ so every bucket holds about the same number of rows whatever the key skew:
    only the cut points reach the driver).
 2. Each row gets its bucket by binary search over the cut points in the JVM
    (``Bucketizer``), so bucket numbers follow the order.
-3. Within ``(key, bucket)`` a window gives the in-bucket running value.
-4. One row per ``(key, bucket)``, aggregated from the window's output (which
-   is already partitioned that way), gives by a window over buckets the carry
-   from all earlier buckets of the key. This table has at most
-   ``keys x buckets`` rows and is never gathered in one place.
-5. The carry is joined back on ``(key, bucket)``; the join reuses the window's
-   hash partitioning, so the large side is shuffled once.
+3. One row per ``(key, bucket)`` holds the carry: the aggregate of all earlier
+   buckets of the key. This table has at most ``keys x buckets`` rows and is
+   never gathered in one place.
+4. Each carry row goes before the rows of its bucket, and one window per
+   ``(key, bucket)`` runs over both. So rows are shuffled once, without a join.
 
 The order columns must identify a row uniquely within a key; ties would make
 the result depend on the plan, as with any running aggregate.
@@ -35,9 +33,7 @@ from ledgerflow.session import checkpoint_root, shuffle_partitions
 
 _ORD = "_lf_ord"
 _BUCKET = "_lf_bucket"
-_KEY = "_lf_key"
 _VAL = "_lf_val"
-_INNER = "_lf_inner"
 _CARRY = "_lf_carry"
 _BAGG = "_lf_bagg"
 
@@ -93,16 +89,6 @@ def _window_agg(kind: str, col: str) -> Column:
     return F.last(col, ignorenulls=True)
 
 
-def _combine(kind: str, carry: Column, inner: Column) -> Column:
-    if kind == "sum":
-        return F.coalesce(carry, F.lit(0)) + F.coalesce(inner, F.lit(0))
-    if kind == "min":
-        return F.least(carry, inner)
-    if kind == "max":
-        return F.greatest(carry, inner)
-    return F.coalesce(inner, carry)
-
-
 def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
                 keys: Sequence[str] = (), out: str = "total", kind: str = "sum",
                 exclusive: bool = False, descending: bool = False,
@@ -121,53 +107,41 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
 
     With ``materialize`` the input is first written once with a reliable
     ``checkpoint()`` under ``spark.checkpoint.dir``. Use it when the input is
-    itself an aggregation or join: the quantile pass, the window and the
-    bucket totals then read that copy instead of evaluating the input three
-    times, and a lost executor does not force a recomputation from the source.
+    itself an aggregation or join: all passes then read that copy instead of
+    evaluating the input again, and a lost executor does not force a
+    recomputation from the source.
     """
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}")
     v = F.col(value) if isinstance(value, str) else value
     keys = list(keys)
-    bucket_col = bucket_on or order[0]
     if materialize:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    staged = df.withColumn(_VAL, v)
-    if keys:
-        # A struct compares and hashes null fields as equal, so one column
-        # carries the key through the window and the join with SQL grouping
-        # semantics for nulls.
-        staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-    part = [_KEY] if keys else []
-    staged = order_buckets(staged, numeric_order(staged, bucket_col), n_buckets,
+    staged = order_buckets(df.withColumn(_VAL, v), numeric_order(df, bucket_on or order[0]), n_buckets,
                            cut_source=cut_source)
 
-    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    bucket_sort = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-    upper = -1 if exclusive else Window.currentRow
-    in_bucket = Window.partitionBy(*part, _BUCKET).orderBy(*sort) \
-        .rowsBetween(Window.unboundedPreceding, upper)
-    body = staged.withColumn(_INNER, _window_agg(kind, _VAL).over(in_bucket))
-
     if kind == "last":
         pick = F.min_by if descending else F.max_by
         bucket_agg = pick(F.col(_VAL), F.when(F.col(_VAL).isNotNull(), F.struct(*order)))
     else:
         bucket_agg = _window_agg(kind, _VAL)
-    earlier = Window.partitionBy(*part).orderBy(bucket_sort) \
+    bucket_sort = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
+    earlier = Window.partitionBy(*keys).orderBy(bucket_sort) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    # The bucket totals come from the window's output, which is already
-    # partitioned by (key, bucket): no second evaluation of the input and no
-    # further shuffle of the rows.
-    carry = (body.groupBy(*part, _BUCKET).agg(bucket_agg.alias(_BAGG))
-             .select(*part, _BUCKET, _window_agg(kind, _BAGG).over(earlier).alias(_CARRY)))
-
-    joined = body.join(carry, on=[*part, _BUCKET], how="inner")
-    result = _combine(kind, F.col(_CARRY), F.col(_INNER))
+    carry = (staged.groupBy(*keys, _BUCKET).agg(bucket_agg.alias(_BAGG))
+             .select(*keys, _BUCKET, _window_agg(kind, _BAGG).over(earlier).alias(_VAL), F.lit(True).alias(_CARRY))
+             .where(F.col(_VAL).isNotNull()))
+
+    rows = staged.withColumn(_CARRY, F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    upper = -1 if exclusive else Window.currentRow
+    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRY).desc(), *sort) \
+        .rowsBetween(Window.unboundedPreceding, upper)
+    result = _window_agg(kind, _VAL).over(in_bucket)
     if kind == "sum":
-        result = result.cast("bigint")
-    return joined.withColumn(out, result).drop(_CARRY, _INNER, _BUCKET, _VAL, *part)
+        result = F.coalesce(result, F.lit(0)).cast("bigint")
+    return rows.withColumn(out, result).where(~F.col(_CARRY)).drop(_CARRY, _BUCKET, _VAL)
 
 
 def running_total(df: DataFrame, value: Column | str, order: Sequence[str],

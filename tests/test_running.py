@@ -96,6 +96,27 @@ def test_no_single_partition_window_on_rows(spark):
     assert "_lf_bucket" in plan
 
 
+def test_running_values_need_no_join(spark):
+    df = spark.createDataFrame(_rows(200), SCHEMA)
+    plan = running_total(df, "v", ["t", "id"], ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
+def _rows_with_rare_keys():
+    return _rows(2000, seed=5) + [(f"rare{i % 700}", i * 3, 2000 + i, i % 11 or None) for i in range(2100)]
+
+
+@pytest.mark.parametrize("kind, exclusive, descending", [
+    ("sum", False, False), ("min", True, True), ("last", True, False), ("last", False, True)])
+def test_stored_rows_with_busy_rare_and_null_keys(spark, kind, exclusive, descending):
+    rows = _rows_with_rare_keys()
+    got = running_agg(spark.createDataFrame(rows, SCHEMA), "v", ["t", "id"], ["k"], "out", kind, exclusive, descending, materialize=True)
+    assert got.columns == ["k", "t", "id", "v", "out"]
+    # A sum begins with 0, the others with null.
+    expected = {i: v or 0 if kind == "sum" else v for i, v in _model(rows, kind, exclusive, descending).items()}
+    assert {r.id: r.out for r in got.collect()} == expected
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rows = _rows(800, seed=21)
     results = []
