@@ -10,10 +10,12 @@ so every bucket holds about the same number of rows whatever the key skew:
    only the cut points reach the driver).
 2. Each row gets its bucket by binary search over the cut points in the JVM
    (``Bucketizer``), so bucket numbers follow the order.
-3. One row per ``(key, bucket)`` holds the carry: the aggregate of all earlier
-   buckets of the key. This table has at most ``keys x buckets`` rows and is
-   never gathered in one place.
-4. Each carry row goes before the rows of its bucket, and one window per
+3. Only busy keys need buckets. A sketch of bounded size finds the most
+   frequent ones; the rows of any other key stay together (bucket null).
+4. One row per busy key and bucket holds the carry: the aggregate of all earlier
+   buckets of the key. However many rows and keys there are, this table has at
+   most ``busy keys x buckets`` rows.
+5. Each carry row goes before the rows of its bucket, and one window per
    ``(key, bucket)`` runs over both. So rows are shuffled once, without a join.
 
 The order columns must identify a row uniquely within a key; ties would make
@@ -89,6 +91,19 @@ def _window_agg(kind: str, col: str) -> Column:
     return F.last(col, ignorenulls=True)
 
 
+def _is_busy(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row has one of the most frequent ``keys``: up to ten for each task of a shuffle.
+
+    All rows of any other key are a small part of what one task takes. Keys are
+    told apart by their hashes; two keys with one hash are both busy.
+    """
+    most = min(10 * shuffle_partitions(df.sparkSession), 100_000)
+    hashed = f"xxhash64({', '.join(f'`{k}`' for k in keys)})"
+    top = df.agg(F.expr(f"approx_top_k({hashed}, {most}, {10 * most})")).first()[0]
+    # As text, a long list takes far less time than as one column for each value.
+    return F.expr(f"{hashed} IN ({', '.join(str(key.item) for key in top) or 'NULL'})")
+
+
 def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
                 keys: Sequence[str] = (), out: str = "total", kind: str = "sum",
                 exclusive: bool = False, descending: bool = False,
@@ -109,7 +124,8 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
     ``checkpoint()`` under ``spark.checkpoint.dir``. Use it when the input is
     itself an aggregation or join: all passes then read that copy instead of
     evaluating the input again, and a lost executor does not force a
-    recomputation from the source.
+    recomputation from the source. Only then are busy keys looked for, which
+    takes a pass of its own; otherwise every key is cut into buckets.
     """
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}")
@@ -120,6 +136,8 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
         df = df.checkpoint(eager=True)
     staged = order_buckets(df.withColumn(_VAL, v), numeric_order(df, bucket_on or order[0]), n_buckets,
                            cut_source=cut_source)
+    if keys and materialize:
+        staged = staged.withColumn(_BUCKET, F.when(_is_busy(df, keys), F.col(_BUCKET)))
 
     if kind == "last":
         pick = F.min_by if descending else F.max_by
@@ -129,7 +147,8 @@ def running_agg(df: DataFrame, value: Column | str, order: Sequence[str],
     bucket_sort = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
     earlier = Window.partitionBy(*keys).orderBy(bucket_sort) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    carry = (staged.groupBy(*keys, _BUCKET).agg(bucket_agg.alias(_BAGG))
+    carry = (staged.where(F.col(_BUCKET).isNotNull())
+             .groupBy(*keys, _BUCKET).agg(bucket_agg.alias(_BAGG))
              .select(*keys, _BUCKET, _window_agg(kind, _BAGG).over(earlier).alias(_VAL), F.lit(True).alias(_CARRY))
              .where(F.col(_VAL).isNotNull()))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import explode_words
 from ledgerflow.operators.aggregate import word_count
-from ledgerflow.operators.running import order_buckets, previous_value, rank0, running_agg, running_total
+from ledgerflow.operators.running import _is_busy, order_buckets, previous_value, rank0, running_agg, running_total
 
 
 def _rows(n=3000, seed=7):
@@ -117,6 +117,12 @@ def test_stored_rows_with_busy_rare_and_null_keys(spark, kind, exclusive, descen
     assert {r.id: r.out for r in got.collect()} == expected
 
 
+def test_only_the_most_frequent_keys_are_busy(spark):
+    df = spark.createDataFrame(_rows_with_rare_keys(), SCHEMA)
+    busy = {r.k for r in df.where(_is_busy(df, ["k"])).select("k").distinct().collect()}
+    assert {"hot", "a", "b", "c", None} <= busy and len(busy) <= 80
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     rows = _rows(800, seed=21)
     results = []
